@@ -23,7 +23,7 @@ from oncelog.operators.delivery import (
     skip_delivered,
     verify_offsets,
 )
-from oncelog.operators.placement import plan_encoded
+from oncelog.operators.placement import offsets_lookup, plan_encoded
 from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
 
 # How many mismatches a failed verification quotes in its error.
@@ -41,6 +41,7 @@ class BatchResult:
     ends_before: dict[int, int]
     planned: dict[int, int]
     ends_after: dict[int, int] = field(default_factory=dict)
+    files: list[str] = field(default_factory=list)
 
     @property
     def appended(self) -> dict[int, int]:
@@ -104,7 +105,7 @@ def deliver_batch(
         result = BatchResult(topic, batch_id, origin, dict(starts), ends, planned)
         if any(ends[p] > starts[p] for p in starts):
             held = {p: ends[p] - starts[p] for p in starts}
-            already = plan.where(F.col("offset") < _lookup(ends))
+            already = plan.where(F.col("offset") < offsets_lookup(ends))
             raise_on_mismatch(
                 verify_offsets(already, log.records(topic), starts, held),
                 f"batch {batch_id} of {topic}: the log holds records the plan does not",
@@ -125,7 +126,21 @@ def deliver_batch(
         plan.unpersist()
 
 
-def _lookup(offsets: dict[int, int]):
-    from oncelog.operators.placement import offsets_lookup
+def deliver_until_verified(
+    attempt: Callable[[int], BatchResult],
+    max_attempts: int,
+    retry_on: tuple[type[BaseException], ...] = (Exception,),
+) -> BatchResult:
+    """Run ``attempt(0)``, ``attempt(1)``, ... until one returns verified.
 
-    return offsets_lookup(offsets)
+    Every attempt must reuse the first attempt's pinned starts, so each one
+    appends only what is still missing; an attempt returns only after its
+    whole batch verified.
+    """
+    last: BaseException | None = None
+    for i in range(max_attempts):
+        try:
+            return attempt(i)
+        except retry_on as e:
+            last = e
+    raise DeliveryError(f"not verified after {max_attempts} attempts") from last

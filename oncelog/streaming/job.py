@@ -15,13 +15,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oncelog.sinks.delivery import BatchResult
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 from oncelog.sources.configs import IngestConfig
-from oncelog.streaming.sink import ExactlyOnceSink, appended_since
+from oncelog.streaming.sink import SOURCE_FILE, ExactlyOnceSink, appended_since
 
 
 @dataclass
@@ -48,14 +49,23 @@ def batch_source(spark: SparkSession, config: IngestConfig) -> DataFrame:
     return spark.read.format(config.source_format).options(**opts).load(config.path)
 
 
-def open_stream(spark: SparkSession, config: IngestConfig, schema: StructType | None = None) -> DataFrame:
-    """The job's source as a stream, with ``schema`` or an inferred one."""
+def open_stream(
+    spark: SparkSession, config: IngestConfig, schema: StructType | None = None, track_files: bool = False
+) -> DataFrame:
+    """The job's source as a stream, with ``schema`` or an inferred one.
+
+    With ``track_files`` each row also carries the path of the file it came
+    from (a file source's ``_metadata``), for per-batch progress.
+    """
     if schema is None and config.explicit_infer_schema:
         schema = source_schema(spark, config)
     reader = spark.readStream.format(config.source_format).options(**config.reader_options())
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(config.path)
+    stream = reader.load(config.path)
+    if track_files:
+        stream = stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    return stream
 
 
 def checkpoint_location(config: IngestConfig) -> str:
@@ -80,6 +90,7 @@ def run_ingest(
     exclude: tuple[str, ...] = (),
     write_filter: Callable[[DataFrame], DataFrame] | None = None,
     after_write: Callable[[BatchResult], None] | None = None,
+    track_files: bool = False,
 ) -> IngestRun:
     """Run the job until the available input is drained, then stop.
 
@@ -90,7 +101,7 @@ def run_ingest(
         raise ValueError(f"config {config.config_id} has no checkpoint_dir")
     topic = config.target_topic
     n = topic_partition_count(topics, topic)
-    stream = open_stream(spark, config, schema)
+    stream = open_stream(spark, config, schema, track_files)
     key = config.key_column(stream.columns)
     ledger = Ledger(spark, config.checkpoint_dir)
     before = collect_offsets(end_offsets(log.records(topic), topics, topic), "end_offset")
@@ -116,3 +127,20 @@ def run_ingest(
 def appended_by(run: IngestRun, log: LogTable) -> DataFrame:
     """The records a run appended: everything at or past its starting ends."""
     return appended_since(log, run.topic, run.ends_before)
+
+
+def write_stream_table(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run a stream into a Parquet table until the available input is drained.
+
+    The file sink commits each batch through its own log, so the table holds
+    every batch exactly once, also across restarts on the same checkpoint.
+    """
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -20,6 +20,9 @@ from oncelog.sinks.delivery import BatchResult, deliver_batch
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 
+# Column a tracked stream carries with each row's source file; never delivered.
+SOURCE_FILE = "_source_file"
+
 
 class ExactlyOnceSink:
     """``foreachBatch`` target delivering each micro-batch to one topic.
@@ -75,6 +78,11 @@ class ExactlyOnceSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        files: list[str] = []
+        if SOURCE_FILE in batch.columns:
+            # At most maxFilesPerTrigger names: the batch's own file listing.
+            files = sorted(r[0] for r in batch.select(SOURCE_FILE).distinct().collect())
+            batch = batch.drop(SOURCE_FILE)
         starts, origin = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
         encoded = encode_rows(batch, self.key, self.exclude)
         if self.dedup:
@@ -82,6 +90,7 @@ class ExactlyOnceSink:
         result = deliver_batch(
             encoded, self.topic, batch_id, starts, self.log, origin, self.write_filter
         )
+        result.files = files
         self.results.append(result)
         if self.after_write is not None:
             self.after_write(result)
