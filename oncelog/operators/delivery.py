@@ -59,8 +59,16 @@ def verify_offsets(
     the batch's own records are shuffled.
     """
     ends = {p: starts[p] + planned.get(p, 0) for p in starts}
-    lo, hi = offsets_lookup(starts), offsets_lookup(ends)
-    floor = min(starts.values()) if starts else 0
+    return verify_range(plan, log_records, starts, ends)
+
+
+def verify_range(
+    plan: DataFrame, log_records: DataFrame, lo_offsets: dict[int, int], hi_offsets: dict[int, int]
+) -> DataFrame:
+    """:func:`verify_offsets` over ``lo[p] <= offset < hi[p]``, for planned rows in that range."""
+    lo, hi = offsets_lookup(lo_offsets), offsets_lookup(hi_offsets)
+    floor = min(lo_offsets.values()) if lo_offsets else 0
+    plan = plan.where((F.col("offset") >= lo) & (F.col("offset") < hi))
     in_range = log_records.where(F.col("offset") >= F.lit(floor)).where(
         (F.col("offset") >= lo) & (F.col("offset") < hi)
     )

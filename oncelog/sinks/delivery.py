@@ -21,10 +21,10 @@ from oncelog.operators.delivery import (
     check_resume_point,
     planned_counts,
     skip_delivered,
-    verify_offsets,
+    verify_range,
 )
 from oncelog.operators.placement import offsets_lookup, plan_encoded
-from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
+from oncelog.sinks.log_table import MAX_BROADCAST_FILE_BYTES, RECORD_COLUMNS, LogTable
 
 # How many mismatches a failed verification quotes in its error.
 MISMATCHES_QUOTED = 5
@@ -78,6 +78,148 @@ def raise_on_mismatch(mismatches: DataFrame, what: str) -> None:
         raise DeliveryError(f"{what}: {listed}")
 
 
+@dataclass
+class LogCursor:
+    """What a series of attempts has already read and verified of a topic.
+
+    ``files`` are the data files seen so far and ``ends`` the per-partition
+    ends verified against the plan.  The log is append-only, so an attempt
+    only reads files that appeared since.
+    """
+
+    files: dict[str, int]
+    ends: dict[int, int]
+
+
+def advance_cursor(batch: PreparedBatch, log: LogTable, cursor: LogCursor) -> dict[int, int]:
+    """Check the topic's new files against the plan; return the new ends.
+
+    One aggregate over the new files joined to the plan: every new record
+    must sit at or past the verified end of its partition, hold exactly the
+    planned key and value, and the new offsets must continue the verified
+    ends without holes or repeats.
+    """
+    now = log.data_files(batch.topic)
+    new = {f: n for f, n in now.items() if f not in cursor.files}
+    ends = dict(cursor.ends)
+    if new:
+        records = log.read_files(set(new)).where(F.col("topic") == F.lit(batch.topic))
+        if sum(new.values()) <= MAX_BROADCAST_FILE_BYTES:
+            # The new files' total size is known from the listing.
+            records = F.broadcast(records)
+        planned = batch.plan.select(
+            "partition", "offset", F.col("key").alias("_pk"), F.col("value").alias("_pv"), F.lit(True).alias("_in")
+        )
+        joined = records.join(planned, ["partition", "offset"], "left")
+        same = F.col("_in").isNotNull() & F.col("key").eqNullSafe(F.col("_pk")) & F.col("value").eqNullSafe(F.col("_pv"))
+        off = F.col("offset").cast("decimal(38,0)")
+        stats = joined.groupBy("partition").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("offset").alias("lo"),
+            F.max("offset").alias("hi"),
+            F.sum(off).alias("s1"),
+            F.sum(off * off).alias("s2"),
+            F.count_if(~same).alias("bad"),
+        )
+        for r in stats.collect():
+            p = r["partition"]
+            expected = cursor.ends.get(p)
+            if expected is None or r["bad"] or r["lo"] != expected or not _consecutive(r):
+                raise DeliveryError(
+                    f"batch {batch.batch_id} of {batch.topic}: partition {p} gained records that do not "
+                    f"continue the plan from offset {expected}"
+                )
+            ends[p] = r["hi"] + 1
+    cursor.files = now
+    cursor.ends = ends
+    return ends
+
+
+def _consecutive(r) -> bool:
+    """Whether ``n`` offsets from ``lo`` to ``hi`` are each present once.
+
+    Count, range, sum and sum of squares must all match those of
+    ``lo..hi``; a repeat cannot fill a hole without changing one of them.
+    """
+    lo, hi, n = r["lo"], r["hi"], r["n"]
+    if hi - lo + 1 != n:
+        return False
+    s1 = n * (lo + hi) // 2
+    s2 = (hi * (hi + 1) * (2 * hi + 1) - (lo - 1) * lo * (2 * lo - 1)) // 6
+    return int(r["s1"]) == s1 and int(r["s2"]) == s2
+
+
+@dataclass
+class PreparedBatch:
+    """A batch's plan, kept for every attempt that reuses its pinned starts."""
+
+    topic: str
+    batch_id: int
+    starts: dict[int, int]
+    plan: DataFrame
+    planned: dict[int, int]
+
+    def release(self) -> None:
+        self.plan.unpersist()
+
+
+def prepare_batch(encoded: DataFrame, topic: str, batch_id: int, starts: dict[int, int]) -> PreparedBatch:
+    """Plan ``_key, value`` rows from pinned ``starts`` and count them per partition.
+
+    The plan is kept with ``MEMORY_AND_DISK``: lost blocks are recomputed
+    from the batch, which replays identically.
+    """
+    plan = plan_encoded(encoded, topic, starts).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = planned_counts(plan)
+    return PreparedBatch(topic, batch_id, dict(starts), plan, {p: counts.get(p, 0) for p in starts})
+
+
+def deliver_prepared(
+    batch: PreparedBatch,
+    log: LogTable,
+    origin: str = "captured",
+    write_filter: Callable[[DataFrame], DataFrame] | None = None,
+    cursor: LogCursor | None = None,
+) -> BatchResult:
+    """One attempt at a prepared batch: append what is missing, then verify.
+
+    Reads the log's current ends, refuses a log that cannot be continued,
+    checks that what it is about to skip really is the plan's records,
+    appends the missing suffix with one writer per partition and
+    verifies what it appended.  ``write_filter`` narrows the append, as a
+    task dying part-way would; without it the batch's whole range is
+    verified and the result carries the ends after the write.
+
+    With a ``cursor`` (from earlier attempts of the same batch in this
+    process) only the log files that appeared since are read and checked.
+    """
+    topic, starts, planned, plan = batch.topic, batch.starts, batch.planned, batch.plan
+    if cursor is not None:
+        ends = advance_cursor(batch, log, cursor)
+        check_resume_point(starts, ends, planned)
+    else:
+        ends = current_ends(log, topic, starts)
+        check_resume_point(starts, ends, planned)
+        if any(ends[p] > starts[p] for p in starts):
+            raise_on_mismatch(
+                verify_range(plan, log.records(topic), starts, ends),
+                f"batch {batch.batch_id} of {topic}: the log holds records the plan does not",
+            )
+    result = BatchResult(topic, batch.batch_id, origin, dict(starts), ends, planned)
+    missing = skip_delivered(plan, ends)
+    if write_filter is not None:
+        missing = write_filter(missing)
+    if any(ends[p] < starts[p] + planned[p] for p in starts):
+        log.append(missing.select(*RECORD_COLUMNS))
+    if write_filter is None:
+        raise_on_mismatch(
+            verify_range(plan, log.records(topic), starts, {p: starts[p] + planned[p] for p in starts}),
+            f"batch {batch.batch_id} of {topic} did not verify",
+        )
+        result.ends_after = {p: starts[p] + planned[p] for p in starts}
+    return result
+
+
 def deliver_batch(
     encoded: DataFrame,
     topic: str,
@@ -87,43 +229,18 @@ def deliver_batch(
     origin: str = "captured",
     write_filter: Callable[[DataFrame], DataFrame] | None = None,
 ) -> BatchResult:
-    """Deliver ``_key, value`` rows to ``topic`` from pinned ``starts``.
-
-    Steps: plan (one shuffle, aligned to the topic's partitions); count per
-    partition; read current ends; refuse a log that cannot be continued;
-    check that what a retry would skip is really the plan's records; append
-    the missing suffix with one writer per partition; verify the batch's
-    whole range.  ``write_filter`` narrows what is appended (a test uses it
-    to stop part-way).  The plan is kept with ``MEMORY_AND_DISK``: lost
-    blocks are recomputed from the batch, which replays identically.
+    """Deliver ``_key, value`` rows to ``topic`` from pinned ``starts``, exactly once.
+
+    Plan (one shuffle, aligned to the topic's partitions), then one attempt
+    of :func:`deliver_prepared`.  Repeating the call with the same rows and
+    starts appends nothing; calling it after a partial write appends exactly
+    the missing suffix of each partition.
     """
-    plan = plan_encoded(encoded, topic, starts).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = prepare_batch(encoded, topic, batch_id, starts)
     try:
-        planned = {p: planned_counts(plan).get(p, 0) for p in starts}
-        ends = current_ends(log, topic, starts)
-        check_resume_point(starts, ends, planned)
-        result = BatchResult(topic, batch_id, origin, dict(starts), ends, planned)
-        if any(ends[p] > starts[p] for p in starts):
-            held = {p: ends[p] - starts[p] for p in starts}
-            already = plan.where(F.col("offset") < offsets_lookup(ends))
-            raise_on_mismatch(
-                verify_offsets(already, log.records(topic), starts, held),
-                f"batch {batch_id} of {topic}: the log holds records the plan does not",
-            )
-        missing = skip_delivered(plan, ends)
-        if write_filter is not None:
-            missing = write_filter(missing)
-        if any(ends[p] < starts[p] + planned[p] for p in starts):
-            log.append(missing.select(*RECORD_COLUMNS))
-        if write_filter is None:
-            raise_on_mismatch(
-                verify_offsets(plan, log.records(topic), starts, planned),
-                f"batch {batch_id} of {topic} did not verify",
-            )
-        result.ends_after = current_ends(log, topic, starts)
-        return result
+        return deliver_prepared(batch, log, origin, write_filter)
     finally:
-        plan.unpersist()
+        batch.release()
 
 
 def deliver_until_verified(

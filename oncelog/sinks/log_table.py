@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncelog.sinks.storage import has_files, make_dirs
+from oncelog.sinks.storage import data_file_sizes, has_files, make_dirs
 
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 LOG_SCHEMA = (
@@ -29,6 +29,9 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 # is broadcast to every task; larger ones go through a shuffle join.
 MAX_BROADCAST_PARTITIONS = 1 << 16
 
+# Largest total size of log files read as the broadcast side of a join.
+MAX_BROADCAST_FILE_BYTES = 64 << 20
+
 
 class LogTable:
     """Append-only log of records under ``root``."""
@@ -51,6 +54,24 @@ class LogTable:
             df = df.where(F.col("topic") == F.lit(topic))
         return df
 
+    def topic_dir(self, topic: str) -> str:
+        return f"{self.root}/topic={topic}"
+
+    def data_files(self, topic: str) -> dict[str, int]:
+        """The topic's data files now with their sizes (a listing, no data read)."""
+        return data_file_sizes(self.spark, self.topic_dir(topic))
+
+    def read_files(self, files: set[str]) -> DataFrame:
+        """Records of the given data files only, with their topic and partition."""
+        if not files:
+            return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
+        return (
+            self.spark.read.schema(LOG_SCHEMA)
+            .option("basePath", self.root)
+            .parquet(*sorted(files))
+            .select(*LOG_COLUMNS)
+        )
+
     def append(self, records: DataFrame) -> None:
         """Append records; the caller has placed partition ``p`` in one task.
 

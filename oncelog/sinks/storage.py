@@ -80,3 +80,18 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
         if not p.getName().startswith(("_", ".")):
             out.append(p.toString())
     return sorted(out)
+
+
+def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Data files under ``path`` (recursively) with their sizes in bytes."""
+    fs, jpath = _fs_and_path(spark, path)
+    out: dict[str, int] = {}
+    if not fs.exists(jpath):
+        return out
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        if not p.getName().startswith(("_", ".")):
+            out[p.toString()] = int(st.getLen())
+    return out

@@ -21,23 +21,27 @@ from oncelog.functions.codec import encode_columns
 SEEN_STATE = "seen boolean"
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(batches), ignore_index=True)
-    if key[0] is None or pd.isna(key[0]):
-        yield frame.drop(columns=["_value"])
-        return
-    if state.exists:
-        return
-    state.update((True,))
-    smallest = frame.loc[[frame["_value"].map(lambda v: v.encode("utf-8")).idxmin()]]
-    yield smallest.drop(columns=["_value"])
-
-
 def dedup_stream(stream: DataFrame, key: str, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """The stream with each non-null key kept only once, at its first batch."""
+    """The stream with each non-null key kept only once, at its first batch.
+
+    The group function is defined here so it travels to the Python workers
+    by value, without the package installed on them.
+    """
+
+    def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        if key[0] is None or pd.isna(key[0]):
+            yield frame.drop(columns=["_value"])
+            return
+        if state.exists:
+            return
+        state.update((True,))
+        smallest = frame["_value"].map(lambda v: v.encode("utf-8")).idxmin()
+        yield frame.loc[[smallest]].drop(columns=["_value"])
+
     with_value = stream.withColumn("_value", encode_columns(stream, exclude))
     return with_value.groupBy(key).applyInPandasWithState(
-        _first_delivery,
+        first_delivery,
         outputStructType=stream.schema,
         stateStructType=SEEN_STATE,
         outputMode="append",

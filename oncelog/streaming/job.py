@@ -54,10 +54,13 @@ def open_stream(
 ) -> DataFrame:
     """The job's source as a stream, with ``schema`` or an inferred one.
 
-    With ``track_files`` each row also carries the path of the file it came
-    from (a file source's ``_metadata``), for per-batch progress.
+    The schema is inferred from a batch read unless the settings say
+    ``explicit_infer_schema = false`` (the source then supplies its own); a
+    file source cannot stream without one.  With ``track_files`` each row
+    also carries the path of the file it came from (a file source's
+    ``_metadata``), for per-batch progress.
     """
-    if schema is None and config.explicit_infer_schema:
+    if schema is None and config.explicit_infer_schema is not False:
         schema = source_schema(spark, config)
     reader = spark.readStream.format(config.source_format).options(**config.reader_options())
     if schema is not None:
