@@ -209,3 +209,36 @@ def pin_batch_offsets(
     return spark.createDataFrame(
         rows, "topic string, batch_id bigint, partition int, start_offset bigint, origin string"
     )
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables.
+LOG_END_OFFSETS_SQL = """
+WITH parts AS (SELECT topic, unnest(range(partitions)) AS partition FROM log_topics),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM log_records GROUP BY ALL)
+SELECT topic, partition::INTEGER AS partition, coalesce(end_offset, 0)::BIGINT AS end_offset
+FROM parts LEFT JOIN ends USING (topic, partition)
+"""
+
+LOG_OFFSET_INTEGRITY_SQL = """
+WITH parts AS (SELECT topic, unnest(range(partitions)) AS partition FROM log_topics),
+s AS (SELECT topic, partition, count(*) AS records, min("offset") AS first_offset,
+             max("offset") AS last_offset, count(DISTINCT "offset") AS d
+      FROM log_records GROUP BY ALL)
+SELECT topic, partition::INTEGER AS partition, coalesce(records, 0)::BIGINT AS records,
+       first_offset, last_offset,
+       coalesce(last_offset - first_offset + 1 - d, 0)::BIGINT AS holes,
+       coalesce(records - d, 0)::BIGINT AS repeated
+FROM parts LEFT JOIN s USING (topic, partition)
+"""
+
+COMPACT_TOPIC_SNAPSHOT_SQL = """
+WITH c AS (SELECT r.* FROM log_records r JOIN log_topics t USING (topic)
+           WHERE t.cleanup_policy = 'compact' AND r.key IS NOT NULL),
+per_part AS (SELECT topic, key, partition, arg_max(struct_pack(o := "offset", ts := timestamp, v := value), "offset") AS p
+             FROM c GROUP BY ALL),
+best AS (SELECT topic, key, arg_max(struct_pack(partition := partition, o := p.o, v := p.v),
+                                   struct_pack(ts := p.ts, partition := partition)) AS b
+         FROM per_part GROUP BY ALL)
+SELECT topic, key, b.partition AS partition, b.o AS "offset", b.v AS value FROM best WHERE b.v IS NOT NULL
+"""

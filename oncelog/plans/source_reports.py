@@ -128,3 +128,33 @@ def source_incremental_rows(
 
 def topic_of_source(spark: SparkSession, tables_dir: str, folder: str) -> str:
     return source_topic(Tables(spark, tables_dir), folder)
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables.
+DROP_EXACT_REPEATS_SQL = "SELECT DISTINCT * FROM feed_rows"
+
+DUPLICATE_KEYS_SQL = """
+WITH r AS (SELECT * FROM feed_rows WHERE record_id IN
+           (SELECT record_id FROM feed_rows WHERE record_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+SELECT record_id, count(*)::BIGINT AS rows,
+       count(DISTINCT struct_pack(account_id, op, amount, score, is_test, created_at, event_date, note,
+                                  tags, attrs, blob))::BIGINT AS payloads,
+       count(DISTINCT file_id)::BIGINT AS files, min(created_at) AS first_created, max(created_at) AS last_created
+FROM r GROUP BY record_id
+"""
+
+SOURCE_RATE_LIMIT_SQL = """
+WITH f AS (SELECT * FROM source_files
+           WHERE regexp_extract(path, '^(.*)/[^/]*$', 1) =
+                 (SELECT min(regexp_extract(path, '^(.*)/[^/]*$', 1)) FROM source_files))
+SELECT file_id, (row_number() OVER (ORDER BY arrived_at, path) - 1)::BIGINT AS rank,
+       ((row_number() OVER (ORDER BY arrived_at, path) - 1) // 2)::BIGINT AS batch_id
+FROM f
+"""
+
+HEAVY_ACCOUNTS_SQL = """
+WITH c AS (SELECT account_id, count(*) AS n FROM feed_rows GROUP BY 1)
+SELECT account_id, n::BIGINT AS approx_rows, n / (SELECT count(*) FROM feed_rows) AS share
+FROM c WHERE n / (SELECT count(*) FROM feed_rows) >= 0.0075
+"""
