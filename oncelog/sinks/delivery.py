@@ -24,7 +24,8 @@ from oncelog.operators.delivery import (
     verify_range,
 )
 from oncelog.operators.placement import offsets_lookup, plan_encoded
-from oncelog.sinks.log_table import MAX_BROADCAST_FILE_BYTES, RECORD_COLUMNS, LogTable
+from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
+from oncelog.sinks.storage import parquet_column_ranges
 
 # How many mismatches a failed verification quotes in its error.
 MISMATCHES_QUOTED = 5
@@ -83,70 +84,49 @@ class LogCursor:
     """What a series of attempts has already read and verified of a topic.
 
     ``files`` are the data files seen so far and ``ends`` the per-partition
-    ends verified against the plan.  The log is append-only, so an attempt
-    only reads files that appeared since.
+    ends checked so far.  The log is append-only, so an attempt only looks
+    at files that appeared since.
     """
 
     files: dict[str, int]
     ends: dict[int, int]
 
 
-def advance_cursor(batch: PreparedBatch, log: LogTable, cursor: LogCursor) -> dict[int, int]:
-    """Check the topic's new files against the plan; return the new ends.
+def advance_cursor(log: LogTable, topic: str, cursor: LogCursor) -> dict[int, int]:
+    """Check the topic's new files against the known ends; return the new ends.
 
-    One aggregate over the new files joined to the plan: every new record
-    must sit at or past the verified end of its partition, hold exactly the
-    planned key and value, and the new offsets must continue the verified
-    ends without holes or repeats.
+    Only file footers are read (row counts and offset statistics).  Every
+    new file must hold a run of consecutive offsets, and per partition the
+    runs must continue the verified end without gaps or overlaps.  Record
+    contents are verified once the batch completes.
     """
-    now = log.data_files(batch.topic)
-    new = {f: n for f, n in now.items() if f not in cursor.files}
+    now = log.data_files(topic)
+    new = sorted(f for f in now if f not in cursor.files)
     ends = dict(cursor.ends)
-    if new:
-        records = log.read_files(set(new)).where(F.col("topic") == F.lit(batch.topic))
-        if sum(new.values()) <= MAX_BROADCAST_FILE_BYTES:
-            # The new files' total size is known from the listing.
-            records = F.broadcast(records)
-        planned = batch.plan.select(
-            "partition", "offset", F.col("key").alias("_pk"), F.col("value").alias("_pv"), F.lit(True).alias("_in")
-        )
-        joined = records.join(planned, ["partition", "offset"], "left")
-        same = F.col("_in").isNotNull() & F.col("key").eqNullSafe(F.col("_pk")) & F.col("value").eqNullSafe(F.col("_pv"))
-        off = F.col("offset").cast("decimal(38,0)")
-        stats = joined.groupBy("partition").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("offset").alias("lo"),
-            F.max("offset").alias("hi"),
-            F.sum(off).alias("s1"),
-            F.sum(off * off).alias("s2"),
-            F.count_if(~same).alias("bad"),
-        )
-        for r in stats.collect():
-            p = r["partition"]
-            expected = cursor.ends.get(p)
-            if expected is None or r["bad"] or r["lo"] != expected or not _consecutive(r):
+    runs: dict[int, list[tuple[int, int, int]]] = {}
+    for f, rows, lo, hi in parquet_column_ranges(log.spark, new, "offset"):
+        if rows == 0:
+            continue
+        p = partition_of_path(f)
+        runs.setdefault(p, []).append((lo, hi, rows))
+    for p, pieces in runs.items():
+        for lo, hi, rows in sorted(pieces):
+            if p not in ends or lo != ends[p] or hi - lo + 1 != rows:
                 raise DeliveryError(
-                    f"batch {batch.batch_id} of {batch.topic}: partition {p} gained records that do not "
-                    f"continue the plan from offset {expected}"
+                    f"{topic}: partition {p} gained records that do not continue offset {ends.get(p)}"
                 )
-            ends[p] = r["hi"] + 1
+            ends[p] = hi + 1
     cursor.files = now
     cursor.ends = ends
     return ends
 
 
-def _consecutive(r) -> bool:
-    """Whether ``n`` offsets from ``lo`` to ``hi`` are each present once.
-
-    Count, range, sum and sum of squares must all match those of
-    ``lo..hi``; a repeat cannot fill a hole without changing one of them.
-    """
-    lo, hi, n = r["lo"], r["hi"], r["n"]
-    if hi - lo + 1 != n:
-        return False
-    s1 = n * (lo + hi) // 2
-    s2 = (hi * (hi + 1) * (2 * hi + 1) - (lo - 1) * lo * (2 * lo - 1)) // 6
-    return int(r["s1"]) == s1 and int(r["s2"]) == s2
+def partition_of_path(path: str) -> int:
+    """The partition number in a log file's ``partition=<p>`` directory."""
+    for part in reversed(path.split("/")):
+        if part.startswith("partition="):
+            return int(part.split("=", 1)[1])
+    raise ValueError(f"{path} is not inside a partition directory")
 
 
 @dataclass
@@ -190,12 +170,13 @@ def deliver_prepared(
     task dying part-way would; without it the batch's whole range is
     verified and the result carries the ends after the write.
 
-    With a ``cursor`` (from earlier attempts of the same batch in this
-    process) only the log files that appeared since are read and checked.
+    With a ``cursor`` (kept by earlier attempts or batches in this process,
+    whose writes were verified) only the footers of log files that appeared
+    since are read, instead of the topic's offsets.
     """
     topic, starts, planned, plan = batch.topic, batch.starts, batch.planned, batch.plan
     if cursor is not None:
-        ends = advance_cursor(batch, log, cursor)
+        ends = advance_cursor(log, topic, cursor)
         check_resume_point(starts, ends, planned)
     else:
         ends = current_ends(log, topic, starts)
@@ -217,6 +198,8 @@ def deliver_prepared(
             f"batch {batch.batch_id} of {topic} did not verify",
         )
         result.ends_after = {p: starts[p] + planned[p] for p in starts}
+        if cursor is not None:
+            advance_cursor(log, topic, cursor)
     return result
 
 
