@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oncelog.operators import keys, profiles
 from oncelog.plans.context import source_context, source_topic

@@ -42,12 +42,14 @@ class Ledger:
         return f"{self.root}/kafka-target-topic-{topic}-offsets/{int(batch_id)}"
 
     def documents(self) -> DataFrame:
-        """Every complete document as ``path, content, modified_at``.
+        """Every stored document as ``path, content, modified_at``.
 
-        ``path`` is the document's directory, so its last element is the
-        batch id, as in an offset-file listing.
+        Reads both layouts: a directory per batch written by this ledger, and
+        one plain file per batch (``.../kafka-target-topic-<topic>-offsets/<batch id>``)
+        as other writers of this format leave them.  ``path`` ends with the
+        batch id either way, as in an offset-file listing.
         """
-        pattern = f"{self.root}/kafka-target-topic-*-offsets/*/part-*"
+        pattern = f"{self.root}/kafka-target-topic-*-offsets/*"
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], LEDGER_LISTING)
         try:
@@ -57,7 +59,7 @@ class Ledger:
                 return self.spark.createDataFrame([], LEDGER_LISTING)
             raise
         return raw.select(
-            F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]*$", "").alias("path"),
+            F.regexp_replace(F.col("_metadata.file_path"), r"/part-[^/]*$", "").alias("path"),
             F.col("value").alias("content"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from oncelog.functions.codec import decode_value, encode_columns, is_feed_record, is_json_object
 

@@ -128,3 +128,26 @@ def test_ledger_pins_and_recaptures_incomplete_documents(spark, scratch):
     assert ledger.read(TOPIC, 1) is None
     assert ledger.pin(TOPIC, 1, capture) == ({0: 4, 1: 7}, "captured")
     assert len(calls) == 2
+
+
+def test_deduplicated_input_keeps_one_task_per_partition(spark):
+    # Made-up rows with repeated ids; dropDuplicates leaves the input hash-partitioned by id.
+    df = spark.createDataFrame([(i % 500, f"v{i}") for i in range(2000)], SCHEMA).dropDuplicates(["id"])
+    plan = plan_records(df, "id", TOPIC, {p: 0 for p in range(8)}, exclude=())
+    placed = plan.select("partition", F.spark_partition_id().alias("task"))
+    assert placed.where(F.col("partition") != F.col("task")).count() == 0
+    assert placed.select("task").distinct().count() == 8
+
+
+def test_end_past_the_batch_end_is_an_error(spark, scratch):
+    log = LogTable(spark, f"{scratch}/log").create()
+    enc = encode_rows(rows(spark, range(4)), "id", ())
+    deliver_batch(enc, TOPIC, 0, {0: 0, 1: 0}, log)
+    # Someone else appended to partition 0 past this batch's last offset.
+    extra = spark.createDataFrame(
+        [(TOPIC, 0, o, "k", "x") for o in range(10, 20)],
+        "topic string, partition int, offset bigint, key string, value string",
+    )
+    log.append(extra)
+    with pytest.raises(DeliveryError):
+        deliver_batch(enc, TOPIC, 0, {0: 0, 1: 0}, log)

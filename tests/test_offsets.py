@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
 from oncelog.operators import ledger_checks
@@ -89,3 +88,22 @@ def test_partition_count_check(spark):
     got = {r["topic"]: tuple(r)[1:] for r in ledger_checks.partition_count_check(docs, topics).collect()}
     assert got["a"] == (4, 3, True, None)
     assert got["b"] == (2, None, None, None)
+
+
+def test_ledger_lists_both_document_layouts(spark, scratch):
+    import os
+
+    from oncelog.sinks.ledger import Ledger
+
+    ledger = Ledger(spark, f"{scratch}/ckpt")
+    ledger.store("a", 0, {0: 3, 1: 5})
+    # A made-up document in the one-file-per-batch layout.
+    legacy = f"{scratch}/ckpt/kafka-target-topic-b-offsets".removeprefix("file:")
+    os.makedirs(legacy)
+    with open(f"{legacy}/4", "w") as fh:
+        fh.write('{"b":{"0":7}}')
+    rows = sorted(
+        (r["topic"], r["batch_id"], r["partition"], r["start_offset"])
+        for r in explode_offsets(parse_offset_documents(ledger.documents())).collect()
+    )
+    assert rows == [("a", 0, 0, 3), ("a", 0, 1, 5), ("b", 4, 0, 7)]
