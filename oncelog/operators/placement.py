@@ -11,8 +11,8 @@
    equal keys still get a fixed order on every replay;
 5. number the rows from the partition's start offset.
 
-The window in step 4 runs on the partitioning of step 3, so the whole plan
-has one shuffle.  Start offsets (one per partition) are inlined as a map
+Steps 4 and 5 run inside the tasks of step 3 (a local sort, then the row's
+index in its task), so the whole plan has one shuffle.  Start offsets (one per partition) are inlined as a map
 literal, so the lookup needs neither a join nor a broadcast.
 """
 
@@ -61,12 +61,28 @@ def order_within_partition(key: str = KEY) -> Window:
     return Window.partitionBy("partition").orderBy(F.col(key).asc_nulls_first(), F.col("value").asc())
 
 
+# monotonically_increasing_id() puts the task index above this bit.
+TASK_SHIFT = 33
+
+
 def sort_within_partition(encoded: DataFrame, n: int) -> DataFrame:
-    """``partition, position, _key, value`` with positions counted from 0."""
+    """``partition, position, _key, value`` with positions counted from 0.
+
+    After alignment each task holds exactly one target partition, so a local
+    sort by key (nulls first) then value puts it in delivery order, and the
+    row's index within its task is its position.  The sort spills like any
+    external sort and nothing is buffered per group.  Every row checks that
+    its task is its partition, so a plan that lost the alignment fails
+    instead of numbering rows wrongly.
+    """
     routed = align_partitions(route_by_key(encoded, KEY, n), n)
-    return routed.withColumn(
-        "position", (F.row_number().over(order_within_partition()) - 1).cast("bigint")
-    )
+    ordered = routed.sortWithinPartitions(F.col(KEY).asc_nulls_first(), F.col("value").asc())
+    task = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), TASK_SHIFT)
+    checked = F.when(
+        task == F.col("partition"), local
+    ).otherwise(F.raise_error(F.lit("a task holds rows of another target partition")))
+    return ordered.withColumn("position", checked.cast("bigint"))
 
 
 def partition_prefix(positioned: DataFrame, k: Column) -> DataFrame:
