@@ -2,14 +2,14 @@
 
 Before a batch writes anything, the target's end offsets are captured and
 stored as an offset document under the job's checkpoint:
-``<checkpoint>/kafka-target-topic-<topic>-offsets/<batch id>/``.  Every retry
+``<checkpoint>/kafka-target-topic-<topic>-offsets/<batch id>``.  Every retry
 of that batch reads the same document back, so it computes the same offsets.
 
-A document counts only when its directory holds Spark's ``_SUCCESS`` marker
-and its content parses; a directory cut short by a crash is captured again,
-which is safe because nothing of that batch was written yet.  A complete
-document is never overwritten.  Documents are kept as history: they are one
-short line per batch.
+A document is written to a temporary file and renamed into place, as Spark's
+own checkpoint logs are, and counts only when its content parses: a document
+cut short by a crash is captured again, which is safe because nothing of
+that batch was written yet.  A complete document is never overwritten.
+Documents are kept as history: they are one short line per batch.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
-from oncelog.sinks.storage import path_exists
+from oncelog.sinks.storage import delete_file, path_exists, read_text, write_text_once
 
 LEDGER_LISTING = "path string, content string, modified_at timestamp"
 
@@ -31,6 +31,28 @@ def document_json(topic: str, offsets: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}}, separators=(",", ":"))
 
 
+def parse_document(content: str | None, topic: str) -> dict[int, int] | None:
+    """The offsets a stored document lists for ``topic``, or ``None``.
+
+    Parsed with the same rules as :func:`parse_offset_documents`, on the
+    driver: the document is one short line.
+    """
+    if content is None or not content.strip():
+        return None
+    try:
+        doc = json.loads(content)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get(topic), dict) or not doc[topic]:
+        return None
+    out = {}
+    for p, o in doc[topic].items():
+        if not str(p).isdigit() or not isinstance(o, int) or isinstance(o, bool):
+            return None
+        out[int(p)] = o
+    return out
+
+
 class Ledger:
     """Pinned start offsets under one checkpoint directory."""
 
@@ -38,15 +60,15 @@ class Ledger:
         self.spark = spark
         self.root = checkpoint_dir.rstrip("/")
 
-    def document_dir(self, topic: str, batch_id: int) -> str:
+    def document_path(self, topic: str, batch_id: int) -> str:
         return f"{self.root}/kafka-target-topic-{topic}-offsets/{int(batch_id)}"
 
     def documents(self) -> DataFrame:
         """Every stored document as ``path, content, modified_at``.
 
-        Reads both layouts: a directory per batch written by this ledger, and
-        one plain file per batch (``.../kafka-target-topic-<topic>-offsets/<batch id>``)
-        as other writers of this format leave them.  ``path`` ends with the
+        Reads one file per batch (``.../kafka-target-topic-<topic>-offsets/<batch id>``)
+        and also a directory per batch holding Spark-written part files, as
+        other writers of this format may leave them.  ``path`` ends with the
         batch id either way, as in an offset-file listing.
         """
         pattern = f"{self.root}/kafka-target-topic-*-offsets/*"
@@ -66,27 +88,21 @@ class Ledger:
 
     def read(self, topic: str, batch_id: int) -> dict[int, int] | None:
         """The stored starts of one batch, or ``None`` if none are complete."""
-        d = self.document_dir(topic, batch_id)
-        if not path_exists(self.spark, f"{d}/_SUCCESS"):
-            return None
-        raw = self.spark.read.text(d, wholetext=True).select(
-            F.lit(d).alias("path"), F.col("value").alias("content"), F.current_timestamp().alias("modified_at")
-        )
-        rows = explode_offsets(parse_offset_documents(raw)).where(F.col("topic") == F.lit(topic))
-        got = {r["partition"]: r["start_offset"] for r in rows.collect()}
-        return got or None
+        content = read_text(self.spark, self.document_path(topic, batch_id))
+        return parse_document(content, topic)
 
     def store(self, topic: str, batch_id: int, offsets: dict[int, int]) -> None:
-        """Write one batch's document; refuses to replace a complete one."""
+        """Write one batch's document; refuses to replace a complete one.
+
+        A document left incomplete by a crash is replaced.
+        """
+        path = self.document_path(topic, batch_id)
         if self.read(topic, batch_id) is not None:
             raise RuntimeError(f"starts of batch {batch_id} for {topic} are already stored")
-        doc = document_json(topic, offsets)
-        (
-            self.spark.createDataFrame([(doc,)], "value string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .text(self.document_dir(topic, batch_id))
-        )
+        if read_text(self.spark, path) is not None:
+            delete_file(self.spark, path)
+        if not write_text_once(self.spark, path, document_json(topic, offsets)):
+            raise RuntimeError(f"starts of batch {batch_id} for {topic} were stored concurrently")
 
     def pin(
         self, topic: str, batch_id: int, capture: Callable[[], dict[int, int]]

@@ -188,3 +188,47 @@ def parquet_column_ranges(spark: SparkSession, files: list[str], column: str) ->
         finally:
             reader.close()
     return out
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file so that readers see all of it or nothing.
+
+    The text goes to a hidden temporary file beside ``path`` and is renamed
+    into place, as Spark's own checkpoint logs do; the rename fails (and
+    ``False`` is returned) if ``path`` already exists.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(jpath):
+        fs.delete(tmp, False)
+        return False
+    done = bool(fs.rename(tmp, jpath))
+    if not done:
+        fs.delete(tmp, False)
+    return done
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The whole content of a small text file, or ``None`` if there is none."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath) or not fs.isFile(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Remove one file this process wrote (never a directory)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if fs.isFile(jpath):
+        fs.delete(jpath, False)

@@ -120,10 +120,9 @@ def test_ledger_pins_and_recaptures_incomplete_documents(spark, scratch):
 
     assert ledger.pin(TOPIC, 0, capture) == ({0: 4, 1: 7}, "captured")
     assert ledger.pin(TOPIC, 0, lambda: {0: 99, 1: 99}) == ({0: 4, 1: 7}, "stored")
-    # A directory cut short by a crash: cut content and no _SUCCESS marker.
-    cut = f"{scratch}/ckpt/kafka-target-topic-t-offsets/1".removeprefix("file:")
-    os.makedirs(cut)
-    with open(f"{cut}/part-00000.txt", "w") as fh:
+    # A document cut short by a crash while it was written.
+    cut = f"{scratch}/ckpt/kafka-target-topic-t-offsets".removeprefix("file:")
+    with open(f"{cut}/1", "w") as fh:
         fh.write('{"t":{"0":1')
     assert ledger.read(TOPIC, 1) is None
     assert ledger.pin(TOPIC, 1, capture) == ({0: 4, 1: 7}, "captured")
