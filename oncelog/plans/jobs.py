@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oncelog.sources.configs import (
     IngestConfig,
@@ -59,8 +58,3 @@ def unconfigured_sources(sources: DataFrame, configs: DataFrame, topics: DataFra
             log.warning("skipping source %s: %s", r["source"], e)
             missing.append(r["source"])
     return missing
-
-
-def topic_policy(topics: DataFrame, topic: str) -> str | None:
-    row = topics.where(F.col("topic") == topic).select("cleanup_policy").first()
-    return None if row is None else row["cleanup_policy"]

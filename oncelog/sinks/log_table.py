@@ -29,9 +29,6 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 # is broadcast to every task; larger ones go through a shuffle join.
 MAX_BROADCAST_PARTITIONS = 1 << 16
 
-# Largest total size of log files read as the broadcast side of a join.
-MAX_BROADCAST_FILE_BYTES = 64 << 20
-
 
 class LogTable:
     """Append-only log of records under ``root``."""
@@ -149,14 +146,3 @@ def end_offsets(
 def collect_offsets(offsets: DataFrame, column: str) -> dict[int, int]:
     """An N-row offset table as ``{partition: offset}`` on the driver."""
     return {r["partition"]: r[column] for r in offsets.select("partition", column).collect()}
-
-
-def offsets_frame(spark: SparkSession, topic: str, offsets: dict[int, int], column: str) -> DataFrame:
-    """A small ``topic, partition, <column>`` table from a driver-side map."""
-    rows = [(topic, int(p), int(o)) for p, o in sorted(offsets.items())]
-    return spark.createDataFrame(rows, f"topic string, partition int, {column} bigint")
-
-
-def small(df: DataFrame, n: int) -> DataFrame:
-    """Broadcast a per-partition table when its row count ``n`` is bounded."""
-    return F.broadcast(df) if n <= MAX_BROADCAST_PARTITIONS else df
