@@ -121,6 +121,22 @@ class Ledger:
             raise RuntimeError(f"starts of batch {batch_id} for {topic} could not be stored")
         return again, "captured"
 
+    def schema_path(self, topic: str, batch_id: int) -> str:
+        return f"{self.root}/batch-schemas/{topic}/{int(batch_id)}"
+
+    def pin_schema(self, topic: str, batch_id: int, schema_json: str) -> str:
+        """The source schema a batch was first planned with; stores it the first time.
+
+        A retry compares its own schema with this one: records encoded from
+        a different schema would not match the ones already written.
+        """
+        path = self.schema_path(topic, batch_id)
+        stored = read_text(self.spark, path)
+        if stored is None:
+            write_text_once(self.spark, path, schema_json)
+            stored = read_text(self.spark, path)
+        return stored
+
     def latest(self, topic: str) -> tuple[int, dict[int, int]] | None:
         """The highest batch id with complete starts for ``topic``, and those starts."""
         rows = explode_offsets(parse_offset_documents(self.documents())).where(

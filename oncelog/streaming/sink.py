@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncelog.operators.delivery import DeliveryError
 from oncelog.operators.placement import encode_rows, keep_smallest_value
 from oncelog.sinks.delivery import BatchResult, LogCursor, advance_cursor, deliver_prepared, prepare_batch
 from oncelog.sinks.ledger import Ledger
@@ -93,6 +94,12 @@ class ExactlyOnceSink:
             files = sorted(r[0] for r in batch.select(SOURCE_FILE).distinct().collect())
             batch = batch.drop(SOURCE_FILE)
         starts, origin = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
+        pinned = self.ledger.pin_schema(self.topic, batch_id, batch.schema.json())
+        if pinned != batch.schema.json():
+            raise DeliveryError(
+                f"batch {batch_id} of {self.topic} was first planned with another source schema; "
+                "its records would be encoded differently"
+            )
         encoded = encode_rows(batch, self.key, self.exclude)
         if self.dedup:
             encoded = keep_smallest_value(encoded)
