@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from oncelog.functions.codec import encode_columns
@@ -21,29 +22,61 @@ from oncelog.functions.codec import encode_columns
 SEEN_STATE = "seen boolean"
 
 
+# JSON options under which a row survives to_json and from_json unchanged:
+# timestamps keep their microseconds; everything else already round-trips.
+LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "dateFormat": "yyyy-MM-dd",
+    "timeZone": "UTC",
+}
+
+
 def dedup_stream(stream: DataFrame, key: str, exclude: tuple[str, ...] = ()) -> DataFrame:
     """The stream with each non-null key kept only once, at its first batch.
 
-    The group function is defined here so it travels to the Python workers
-    by value, without the package installed on them.
+    Only strings cross into Python: the row's delivery value (which decides
+    the choice) and a lossless JSON image of the row, turned back into the
+    row's columns on the JVM side; pandas never holds typed values it could
+    change (NaN, 64-bit integers, microseconds).  Rows with a null key bypass
+    the stateful step through a union, so they never gather in one group.  A
+    key's rows in a batch arrive as Arrow record batches and only the running
+    smallest value is kept, so a key repeated many times costs no more memory
+    than one row.  The group function is defined here so it travels to the
+    Python workers by value, without the package installed on them.
     """
 
     def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        if key[0] is None or pd.isna(key[0]):
-            yield frame.drop(columns=["_value"])
-            return
         if state.exists:
+            for _ in batches:
+                pass
+            return
+        best, best_bytes = None, None
+        for frame in batches:
+            if frame.empty:
+                continue
+            encoded = frame["_value"].map(lambda v: v.encode("utf-8"))
+            i = encoded.idxmin()
+            if best_bytes is None or encoded[i] < best_bytes:
+                best, best_bytes = frame.at[i, "_row"], encoded[i]
+        if best is None:
             return
         state.update((True,))
-        smallest = frame["_value"].map(lambda v: v.encode("utf-8")).idxmin()
-        yield frame.loc[[smallest]].drop(columns=["_value"])
+        yield pd.DataFrame({"_row": [best]})
 
-    with_value = stream.withColumn("_value", encode_columns(stream, exclude))
-    return with_value.groupBy(key).applyInPandasWithState(
+    col = F.col("`" + key + "`")
+    cols = [F.col("`" + c + "`").alias(c) for c in stream.columns]
+    keyed = stream.where(col.isNotNull()).select(
+        col.alias("_k"),
+        encode_columns(stream, exclude).alias("_value"),
+        F.to_json(F.struct(*cols), LOSSLESS_JSON).alias("_row"),
+    )
+    kept = keyed.groupBy("_k").applyInPandasWithState(
         first_delivery,
-        outputStructType=stream.schema,
+        outputStructType="_row string",
         stateStructType=SEEN_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    rows = kept.select(F.from_json("_row", stream.schema, LOSSLESS_JSON).alias("_r")).select("_r.*")
+    return rows.unionByName(stream.where(col.isNull()))
