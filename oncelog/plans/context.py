@@ -47,12 +47,10 @@ class SourceContext:
         return b, {r["partition"]: r["start_offset"] for r in rows}
 
 
-def source_topic(t: Tables, folder: str) -> str:
+def source_topic(t: Tables, folder: str, topics: list | None = None) -> str:
     """The delivery (``delete``-policy) topic that the folder's jobs target."""
-    delivery = {
-        r["topic"]
-        for r in t.log_topics.where(F.col("cleanup_policy") == DELIVERY_POLICY).select("topic").collect()
-    }
+    rows = topics if topics is not None else t.log_topics.collect()
+    delivery = {r["topic"] for r in rows if r["cleanup_policy"] == DELIVERY_POLICY}
     for c in configs_for_source(load_configs(t.ingest_configs), folder):
         if c.target_topic in delivery:
             return c.target_topic
@@ -60,10 +58,15 @@ def source_topic(t: Tables, folder: str) -> str:
 
 
 def source_context(spark: SparkSession, tables_dir: str, folder: str | None = None) -> SourceContext:
+    """The source folder (by default the first), its delivery topic and the topic's limits.
+
+    The topics table is one row per topic and is read once.
+    """
     t = Tables(spark, tables_dir)
     folder = folder or default_source(t.source_files)
-    topic = source_topic(t, folder)
-    row = t.log_topics.where(F.col("topic") == F.lit(topic)).first()
+    topics = t.log_topics.select("topic", "partitions", "cleanup_policy", "max_message_bytes").collect()
+    topic = source_topic(t, folder, topics)
+    row = next(r for r in topics if r["topic"] == topic)
     return SourceContext(t, folder, topic, int(row["partitions"]), int(row["max_message_bytes"]))
 
 
