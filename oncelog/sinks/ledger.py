@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
-from oncelog.sinks.storage import delete_file, path_exists, read_text, write_text_once
+from oncelog.sinks.storage import path_exists, read_text, write_text_once
 
 LEDGER_LISTING = "path string, content string, modified_at timestamp"
 
@@ -86,23 +86,42 @@ class Ledger:
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
 
+    def _candidates(self, topic: str, batch_id: int):
+        """The document path of a batch, then the paths of its recaptures."""
+        base = self.document_path(topic, batch_id)
+        yield base
+        i = 1
+        while True:
+            yield f"{base}.{i}"
+            i += 1
+
     def read(self, topic: str, batch_id: int) -> dict[int, int] | None:
-        """The stored starts of one batch, or ``None`` if none are complete."""
-        content = read_text(self.spark, self.document_path(topic, batch_id))
-        return parse_document(content, topic)
+        """The stored starts of one batch, or ``None`` if none are complete.
+
+        A document cut short by a crash is left where it is; its batch's
+        recaptured starts live beside it as ``<batch id>.1``, ``.2``, ...  The
+        first complete one counts.
+        """
+        for path in self._candidates(topic, batch_id):
+            content = read_text(self.spark, path)
+            if content is None:
+                return None
+            got = parse_document(content, topic)
+            if got is not None:
+                return got
 
     def store(self, topic: str, batch_id: int, offsets: dict[int, int]) -> None:
         """Write one batch's document; refuses to replace a complete one.
 
-        A document left incomplete by a crash is replaced.
+        Incomplete documents are kept; the new one takes the next free name.
         """
-        path = self.document_path(topic, batch_id)
         if self.read(topic, batch_id) is not None:
             raise RuntimeError(f"starts of batch {batch_id} for {topic} are already stored")
-        if read_text(self.spark, path) is not None:
-            delete_file(self.spark, path)
-        if not write_text_once(self.spark, path, document_json(topic, offsets)):
-            raise RuntimeError(f"starts of batch {batch_id} for {topic} were stored concurrently")
+        for path in self._candidates(topic, batch_id):
+            if read_text(self.spark, path) is None:
+                if write_text_once(self.spark, path, document_json(topic, offsets)):
+                    return
+                raise RuntimeError(f"starts of batch {batch_id} for {topic} were stored concurrently")
 
     def pin(
         self, topic: str, batch_id: int, capture: Callable[[], dict[int, int]]

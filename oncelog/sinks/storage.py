@@ -225,10 +225,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def delete_file(spark: SparkSession, path: str) -> None:
-    """Remove one file this process wrote (never a directory)."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.isFile(jpath):
-        fs.delete(jpath, False)
