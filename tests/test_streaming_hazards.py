@@ -89,3 +89,33 @@ def test_other_source_formats(spark, fmt, options):
     assert got.count() == 30 and got.select("partition", "offset").distinct().count() == 30
     assert sum(run.ends_after.values()) == 30
     assert got.where(F.col("value").contains('"mockedValue":"dummy7"')).count() == 1
+
+
+def test_text_source_keyed_by_its_line(spark):
+    config, log = _setup(spark, "text")
+    config = IngestConfig(**{**config.__dict__, "id_column": "value"})
+    spark.createDataFrame([(f"line {i}",) for i in range(12)], "value string").coalesce(2).write.text(config.path)
+    run = run_ingest(spark, config, log, _topics(spark, 2))
+    assert sum(run.ends_after.values()) == 12
+    assert log.records("t").where(F.col("value") == '{"value":"line 3"}').count() == 1
+
+
+def test_command_line_job(spark, tmp_path):
+    import json
+
+    from oncelog.__main__ import main
+
+    config, _ = _setup(spark)
+    root = config.path.rsplit("/", 1)[0]
+    append_files(_rows(spark, range(10)), config.path, 2)
+    settings = {
+        "name": "cli", "source_format": "Parquet", "options": {"path": config.path, "MaxFilesPerTrigger": " 200"},
+        "explicit_infer_schema": True, "id_column": "id", "target_topic": "t", "bootstrap_servers": "unused",
+        "checkpoint_dir": f"{root}/cli-checkpoint", "log_path": f"{root}/cli-log", "topics": {"t": 2},
+    }
+    path = tmp_path / "settings.json"
+    path.write_text(json.dumps(settings))
+    summary = main([str(path)])
+    assert summary["ends_after"] == {"0": 4, "1": 6} and summary["batches"] == [0]
+    again = main([str(path)])
+    assert again["batches"] == [] and again["ends_after"] == summary["ends_after"]
