@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oncelog.functions.codec import encode_columns
+from oncelog.functions.codec import JSON_WRITE_OPTIONS, encode_columns
 from oncelog.functions.routing import partition_of
 from oncelog.sinks.log_table import MAX_BROADCAST_PARTITIONS
 
@@ -39,13 +39,37 @@ def offsets_lookup(offsets: dict[int, int], partition: Column | str = "partition
     return F.element_at(F.create_map(*entries), partition).cast("bigint")
 
 
-def encode_rows(rows: DataFrame, key: str, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """``_key, value``: the key and the JSON value of the whole row."""
+ROW = "_row"
+
+
+def encode_rows(
+    rows: DataFrame, key: str, exclude: tuple[str, ...] = ("file_id",), defer: bool = False
+) -> DataFrame:
+    """``_key, value``: the key and the JSON value of the whole row.
+
+    With ``defer`` the row travels as a struct (``_key, _row``) and is encoded
+    after the rows reach their partition's task; see :func:`encode_where_parallel`.
+    """
+    if defer:
+        cols = [F.col("`" + c + "`").alias(c) for c in rows.columns if c not in set(exclude)]
+        return rows.select(F.col("`" + key + "`").alias(KEY), F.struct(*cols).alias(ROW))
     return rows.select(
         F.col("`" + key + "`").alias(KEY), encode_columns(rows, exclude).alias("value")
     )
 
 
+def encode_where_parallel(rows: DataFrame, key: str, n: int, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """:func:`encode_rows`, encoding in whichever stage runs more tasks.
+
+    Encoding is most of the per-row work.  Before the exchange it runs in the
+    scan's tasks, after it in the topic's ``n`` partition tasks; the input's
+    split count (known from planning, nothing is read) decides.  A large
+    input has far more splits than a topic has partitions and encodes while
+    it scans; a small one routes raw rows and encodes ``n`` ways.
+    """
+    return encode_rows(rows, key, exclude, defer=n >= rows.rdd.getNumPartitions())
+
+
 def route_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
     """Adds ``partition``, the target partition of ``key`` in a topic of ``n``."""
     return df.withColumn("partition", partition_of(F.col("`" + key + "`"), n))
@@ -71,6 +95,8 @@ def sort_within_partition(encoded: DataFrame, n: int) -> DataFrame:
     instead of numbering rows wrongly.
     """
     routed = align_partitions(route_by_key(encoded, KEY, n), n)
+    if ROW in routed.columns:
+        routed = routed.select(KEY, "partition", F.to_json(ROW, JSON_WRITE_OPTIONS).alias("value"))
     ordered = routed.sortWithinPartitions(F.col(KEY).asc_nulls_first(), F.col("value").asc())
     task = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), TASK_SHIFT)
@@ -121,7 +147,8 @@ def plan_records(
     exclude: tuple[str, ...] = ("file_id",),
 ) -> DataFrame:
     """:func:`plan_encoded` over whole source rows keyed by ``key``."""
-    return plan_encoded(encode_rows(rows, key, exclude), topic, starts, n)
+    parts = len(starts) if n is None else n
+    return plan_encoded(encode_where_parallel(rows, key, parts, exclude), topic, starts, n)
 
 
 def keep_smallest_value(encoded: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.operators.delivery import DeliveryError
-from oncelog.operators.placement import encode_rows, keep_smallest_value
+from oncelog.operators.placement import encode_rows, encode_where_parallel, keep_smallest_value
 from oncelog.sinks.delivery import BatchResult, LogCursor, advance_cursor, deliver_prepared, prepare_batch
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
@@ -100,9 +100,10 @@ class ExactlyOnceSink:
                 f"batch {batch_id} of {self.topic} was first planned with another source schema; "
                 "its records would be encoded differently"
             )
-        encoded = encode_rows(batch, self.key, self.exclude)
         if self.dedup:
-            encoded = keep_smallest_value(encoded)
+            encoded = keep_smallest_value(encode_rows(batch, self.key, self.exclude))
+        else:
+            encoded = encode_where_parallel(batch, self.key, len(starts), self.exclude)
         prepared = prepare_batch(encoded, self.topic, batch_id, starts)
         try:
             cursor = self.cursor if origin == "captured" and self._cursor_covers(starts) else None
