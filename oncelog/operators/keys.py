@@ -75,37 +75,35 @@ def duplicate_keys(feed: DataFrame, key: str = "record_id", file_col: str = "fil
 def key_precondition_report(rows: DataFrame, key: str = "record_id", group: str = "source") -> DataFrame:
     """Per source: rows, null keys, distinct and repeated keys, conflicts, exact repeats.
 
-    A key is conflicting when its rows are not all identical.  Rows are
-    first collapsed to distinct whole rows with their multiplicity (one
-    shuffle on the whole row); everything else is counted from that.
+    A key is conflicting when its rows are not all identical.  One chain of
+    aggregations, each partial before its shuffle: whole rows with their
+    multiplicity (copies collapse map-side), then per key (the null key is
+    one group), then per source.  Every distinct row belongs to exactly one
+    key group, so the distinct-row count falls out of the key level.
     """
     payload_cols = [c for c in rows.columns if c != group]
+    k = F.col(_q(key))
     distinct_rows = rows.groupBy(group, *[F.col(_q(c)) for c in payload_cols]).agg(
         F.count(F.lit(1)).alias("_mult")
     )
-    k = F.col(_q(key))
-    per_key = (
-        distinct_rows.where(k.isNotNull())
-        .groupBy(group, k.alias("_k"))
-        .agg(F.sum("_mult").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
-        .groupBy(group)
-        .agg(
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("_variants") > 1).alias("conflicting_keys"),
-        )
+    per_key = distinct_rows.groupBy(group, k.alias("_k")).agg(
+        F.sum("_mult").alias("_rows"), F.count(F.lit(1)).alias("_variants")
     )
-    totals = distinct_rows.groupBy(group).agg(
-        F.sum("_mult").alias("rows"),
-        F.sum(F.when(k.isNull(), F.col("_mult")).otherwise(0)).alias("null_keys"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
+    keyed = F.col("_k").isNotNull()
+    per_source = per_key.groupBy(group).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.when(~keyed, F.col("_rows")).otherwise(0)).alias("null_keys"),
+        F.count_if(keyed).alias("distinct_keys"),
+        F.count_if(keyed & (F.col("_rows") > 1)).alias("repeated_keys"),
+        F.count_if(keyed & (F.col("_variants") > 1)).alias("conflicting_keys"),
+        F.sum("_variants").alias("_distinct_rows"),
     )
-    return totals.join(per_key, group, "left").select(
+    return per_source.select(
         F.col(group).alias("source"),
         F.col("rows").cast("bigint"),
         F.col("null_keys").cast("bigint"),
-        F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
-        F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys"),
-        F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys"),
+        F.col("distinct_keys").cast("bigint"),
+        F.col("repeated_keys").cast("bigint"),
+        F.col("conflicting_keys").cast("bigint"),
         (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("exact_repeats"),
     )
