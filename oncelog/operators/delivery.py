@@ -23,6 +23,26 @@ def planned_counts(plan: DataFrame) -> dict[int, int]:
     return {r["partition"]: r["n"] for r in plan.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def fingerprints(records: DataFrame) -> DataFrame:
+    """Per partition: record count and two order-free sums of record hashes.
+
+    Each record ``(offset, key, value)`` is hashed twice (xxHash64 and
+    Murmur3) and the hashes are summed exactly as decimals, so two sets of
+    records agree on all three numbers only if they are the same multiset,
+    but for a collision of about 96 bits.  Partial aggregation sends one row
+    per partition and task; no value crosses a shuffle.
+    """
+    h1 = F.xxhash64("offset", "key", "value").cast("decimal(38,0)")
+    h2 = F.hash("offset", "key", "value").cast("decimal(38,0)")
+    return records.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
+    )
+
+
+def collect_fingerprints(records: DataFrame) -> dict[int, tuple[int, int, int]]:
+    return {r["partition"]: (r["n"], int(r["s1"]), int(r["s2"])) for r in fingerprints(records).collect()}
+
+
 def check_resume_point(
     starts: dict[int, int], ends: dict[int, int], planned: dict[int, int] | None = None
 ) -> None:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from oncelog.operators.delivery import (
     DeliveryError,
     check_resume_point,
-    planned_counts,
+    collect_fingerprints,
     skip_delivered,
     verify_range,
 )
-from oncelog.operators.placement import plan_encoded
+from oncelog.operators.placement import offsets_lookup, plan_encoded
 from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
 from oncelog.sinks.storage import parquet_column_ranges
 
@@ -138,6 +138,7 @@ class PreparedBatch:
     starts: dict[int, int]
     plan: DataFrame
     planned: dict[int, int]
+    prints: dict[int, tuple[int, int, int]]
 
     def release(self) -> None:
         self.plan.unpersist()
@@ -150,8 +151,9 @@ def prepare_batch(encoded: DataFrame, topic: str, batch_id: int, starts: dict[in
     from the batch, which replays identically.
     """
     plan = plan_encoded(encoded, topic, starts).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = planned_counts(plan)
-    return PreparedBatch(topic, batch_id, dict(starts), plan, {p: counts.get(p, 0) for p in starts})
+    prints = collect_fingerprints(plan)
+    planned = {p: prints.get(p, (0, 0, 0))[0] for p in starts}
+    return PreparedBatch(topic, batch_id, dict(starts), plan, planned, prints)
 
 
 def deliver_prepared(
@@ -193,16 +195,40 @@ def deliver_prepared(
     if any(ends[p] < starts[p] + planned[p] for p in starts):
         log.append(missing.select(*RECORD_COLUMNS))
     if write_filter is None:
-        raise_on_mismatch(
-            verify_range(plan, log.records(topic), starts, {p: starts[p] + planned[p] for p in starts}),
-            f"batch {batch.batch_id} of {topic} did not verify",
-        )
+        verify_written(batch, log)
         result.ends_after = {p: starts[p] + planned[p] for p in starts}
         if cursor is not None:
             advance_cursor(log, topic, cursor)
     return result
 
 
+def verify_written(batch: PreparedBatch, log: LogTable) -> None:
+    """Check that the log holds exactly the batch's planned records in its range.
+
+    Compares per-partition fingerprints of the plan (taken when the batch was
+    prepared) and of the log's records in ``start <= offset < start +
+    planned``; only if they differ does a join list the mismatches.
+    """
+    starts, planned = batch.starts, batch.planned
+    ends = {p: starts[p] + planned[p] for p in starts}
+    lo, hi = offsets_lookup(starts), offsets_lookup(ends)
+    floor = min(starts.values()) if starts else 0
+    held = (
+        log.records(batch.topic)
+        .where(F.col("offset") >= F.lit(floor))
+        .where((F.col("offset") >= lo) & (F.col("offset") < hi))
+    )
+    got = collect_fingerprints(held)
+    want = {p: batch.prints.get(p, (0, 0, 0)) for p in starts if planned[p] > 0}
+    if {p: got.get(p, (0, 0, 0)) for p in want} == want and set(got) <= set(want):
+        return
+    raise_on_mismatch(
+        verify_range(batch.plan, log.records(batch.topic), starts, ends),
+        f"batch {batch.batch_id} of {batch.topic} did not verify",
+    )
+    raise DeliveryError(f"batch {batch.batch_id} of {batch.topic} did not verify")
+
+
 def deliver_batch(
     encoded: DataFrame,
     topic: str,

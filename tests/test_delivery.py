@@ -148,3 +148,17 @@ def test_end_past_the_batch_end_is_an_error(spark, scratch):
     log.append(extra)
     with pytest.raises(DeliveryError):
         deliver_batch(enc, TOPIC, 0, {0: 0, 1: 0}, log)
+
+
+def test_fingerprints_tell_apart_changed_repeated_and_missing_records(spark):
+    from oncelog.operators.delivery import collect_fingerprints
+
+    cols = "partition int, offset bigint, key string, value string"
+    base = [(0, 0, None, "a"), (0, 1, None, "b"), (1, 0, None, "c")]
+    changed = [(0, 0, None, "a"), (0, 1, None, "B"), (1, 0, None, "c")]
+    repeated = [(0, 0, None, "a"), (0, 0, None, "a"), (1, 0, None, "c")]
+    keyed = [(0, 0, "k", "a"), (0, 1, None, "b"), (1, 0, None, "c")]
+    want = collect_fingerprints(spark.createDataFrame(base, cols))
+    assert collect_fingerprints(spark.createDataFrame(list(reversed(base)), cols)) == want
+    for other in (changed, repeated, keyed):
+        assert collect_fingerprints(spark.createDataFrame(other, cols)) != want
