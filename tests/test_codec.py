@@ -94,3 +94,18 @@ def test_lossless_json_round_trips_every_feed_row(spark, data_dir):
         image = F.to_json(F.struct(*[F.col(c) for c in feed.columns]), LOSSLESS_JSON)
         back = feed.select(F.from_json(image, feed.schema, LOSSLESS_JSON).alias("r")).select("r.*")
         assert feed.exceptAll(back).count() == 0 and back.exceptAll(feed).count() == 0
+
+
+def test_other_column_types(spark):
+    df = spark.sql(
+        "SELECT true AS b, TIMESTAMP_NTZ'2024-01-02 03:04:05.678901' AS ntz, "
+        "map('k', CAST(NULL AS INT), 'j', 1) AS m, INTERVAL '1 02:03:04' DAY TO SECOND AS i, "
+        "named_struct('x', CAST(NULL AS STRING), 'y', 2) AS s"
+    )
+    (value,) = [r[0] for r in df.select(encode_columns(df)).collect()]
+    doc = json.loads(value)
+    assert doc["b"] is True
+    assert doc["ntz"] == "2024-01-02T03:04:05.678"
+    assert doc["m"] == {"k": None, "j": 1}
+    assert isinstance(doc["i"], str) and "02:03:04" in doc["i"]
+    assert doc["s"] == {"y": 2}
