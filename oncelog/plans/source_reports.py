@@ -14,7 +14,7 @@ from oncelog.sources.feed import (
     rate_limit_batches,
     source_folder,
 )
-from oncelog.sources.tables import Tables
+from oncelog.sources.tables import Tables, spread_rows
 
 FEED_KEY = "record_id"
 
@@ -40,7 +40,7 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All feed rows as one batch, one row kept per key."""
-    return keys.dedup_by_key(_feed_without_file(Tables(spark, tables_dir)), FEED_KEY, ())
+    return keys.dedup_by_key(spread_rows(_feed_without_file(Tables(spark, tables_dir))), FEED_KEY, ())
 
 
 def drop_exact_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def oversize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roundtrip_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.roundtrip_fidelity(_feed_without_file(Tables(spark, tables_dir)))
+    return profiles.roundtrip_fidelity(spread_rows(_feed_without_file(Tables(spark, tables_dir))))
 
 
 def validate_ingest_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
