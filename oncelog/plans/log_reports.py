@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
-from oncelog.operators import ledger_checks, log_checks
+from oncelog.operators import ledger_audit, log_audit
 from oncelog.plans.context import delivery_topics
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LOG_COLUMNS, collect_offsets, end_offsets
@@ -52,13 +52,13 @@ def log_partition_end_offset(
 def offsets_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic's end offsets as a starting-offsets document."""
     t = Tables(spark, tables_dir)
-    return ledger_checks.offsets_to_json(end_offsets(t.log_records, t.log_topics))
+    return ledger_audit.offsets_to_json(end_offsets(t.log_records, t.log_topics))
 
 
 def offsets_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offset documents as rows; documents that do not parse are reported."""
     t = Tables(spark, tables_dir)
-    rows, rejected = ledger_checks.offsets_from_json(t.offset_files)
+    rows, rejected = ledger_audit.offsets_from_json(t.offset_files)
     for r in rejected.select("path").collect():
         log.warning("offset document does not parse: %s", r["path"])
     return rows
@@ -66,37 +66,37 @@ def offsets_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_offset_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return log_checks.log_offset_integrity(t.log_records, t.log_topics)
+    return log_audit.log_offset_integrity(t.log_records, t.log_topics)
 
 
 def foreign_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records in ``delete``-policy topics that a delivery job did not write."""
     t = Tables(spark, tables_dir)
     recs = t.log_records.join(_topics_with_policy(t, "delete"), "topic", "left_semi")
-    return log_checks.foreign_records(recs)
+    return log_audit.foreign_records(recs)
 
 
 def log_latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return log_checks.log_latest_by_key(_records_of(t, delivery_topics(t.log_topics)))
+    return log_audit.log_latest_by_key(_records_of(t, delivery_topics(t.log_topics)))
 
 
 def compact_topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     recs = t.log_records.join(_topics_with_policy(t, "compact"), "topic", "left_semi")
-    return log_checks.compact_topic_snapshot(recs)
+    return log_audit.compact_topic_snapshot(recs)
 
 
 def log_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return log_checks.log_schema_drift(t.log_records)
+    return log_audit.log_schema_drift(t.log_records)
 
 
 def decode_json(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Record values of delivery topics parsed back into feed columns."""
     t = Tables(spark, tables_dir)
     names = [topic] if topic else delivery_topics(t.log_topics)
-    return log_checks.decode_records(_records_of(t, names))
+    return log_audit.decode_records(_records_of(t, names))
 
 
 def materialize_log_table(
@@ -110,7 +110,7 @@ def materialize_log_table(
     """
     t = Tables(spark, tables_dir)
     names = [topic] if topic else delivery_topics(t.log_topics)
-    good, bad = log_checks.split_decodable(_records_of(t, names))
+    good, bad = log_audit.split_decodable(_records_of(t, names))
     out = out_dir or work_dir(spark, "materialized")
     good.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/decoded")
     bad.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/quarantine")
@@ -142,7 +142,7 @@ def log_range_scan(
             lo = lo if lo is not None else docs[ends["lo"]]
             hi = hi if hi is not None else docs[ends["hi"]]
         recs = t.log_records.where(F.col("topic") == F.lit(name))
-        parts.append(log_checks.range_scan(recs, lo, hi).select(*LOG_COLUMNS))
+        parts.append(log_audit.range_scan(recs, lo, hi).select(*LOG_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,23 +151,23 @@ def log_range_scan(
 
 def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ledger_checks.ledger_history(t.offset_files, end_offsets(t.log_records, t.log_topics))
+    return ledger_audit.ledger_history(t.offset_files, end_offsets(t.log_records, t.log_topics))
 
 
 def ledger_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ledger_checks.ledger_validation(t.offset_files, t.log_topics)
+    return ledger_audit.ledger_validation(t.offset_files, t.log_topics)
 
 
 def partition_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ledger_checks.partition_count_check(t.offset_files, t.log_topics)
+    return ledger_audit.partition_count_check(t.offset_files, t.log_topics)
 
 
 def batch_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    history = ledger_checks.ledger_history(t.offset_files, end_offsets(t.log_records, t.log_topics))
-    return ledger_checks.batch_throughput(history, t.offset_files)
+    history = ledger_audit.ledger_history(t.offset_files, end_offsets(t.log_records, t.log_topics))
+    return ledger_audit.batch_throughput(history, t.offset_files)
 
 
 def pin_batch_offsets(
@@ -181,7 +181,7 @@ def pin_batch_offsets(
     before being returned as ``captured``.
     """
     t = Tables(spark, tables_dir)
-    latest = ledger_checks.latest_documents(t.offset_files)
+    latest = ledger_audit.latest_documents(t.offset_files)
     known = {r["topic"]: r["partitions"] for r in t.log_topics.select("topic", "partitions").collect()}
     entries = explode_offsets(parse_offset_documents(t.offset_files))
     ledger = None

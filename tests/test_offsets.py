@@ -7,7 +7,7 @@ import json
 
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
-from oncelog.operators import ledger_checks
+from oncelog.operators import ledger_audit
 
 P = "hdfs://ckpt/streams/x/kafka-target-topic-{t}-offsets//{b}"
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -50,7 +50,7 @@ def test_validation_statuses(spark):
     )
     topics = spark.createDataFrame([("a", 3)], "topic string, partitions int")
     got = {r["batch_id"]: (r["status"], r["partitions"], r["fewer_than_topic"])
-           for r in ledger_checks.ledger_validation(docs, topics).collect()}
+           for r in ledger_audit.ledger_validation(docs, topics).collect()}
     assert got[0] == ("ok", 2, True)
     assert got[1] == ("backwards", 2, True)
     assert got[2][0] == "wrong_topic"
@@ -62,22 +62,22 @@ def test_validation_statuses(spark):
 def test_history_counts_records_until_the_next_batch(spark):
     docs = _docs(spark, [("a", 0, '{"a":{"0":3,"1":5}}', 0), ("a", 1, '{"a":{"0":9,"1":7,"2":0}}', 10)])
     ends = spark.createDataFrame([("a", 0, 12), ("a", 1, 7), ("a", 2, 4)], "topic string, partition int, end_offset bigint")
-    hist = sorted(tuple(r) for r in ledger_checks.ledger_history(docs, ends).collect())
+    hist = sorted(tuple(r) for r in ledger_audit.ledger_history(docs, ends).collect())
     assert hist == [
         ("a", 0, 0, 3, 9, 6), ("a", 0, 1, 5, 7, 2),
         ("a", 1, 0, 9, 12, 3), ("a", 1, 1, 7, 7, 0), ("a", 1, 2, 0, 4, 4),
     ]
     rate = {r["batch_id"]: (r["records"], r["seconds"], r["rows_per_second"])
-            for r in ledger_checks.batch_throughput(ledger_checks.ledger_history(docs, ends), docs).collect()}
+            for r in ledger_audit.batch_throughput(ledger_audit.ledger_history(docs, ends), docs).collect()}
     assert rate == {0: (8, 10, 0.8), 1: (7, None, None)}
 
 
 def test_offsets_to_json_round_trips(spark):
     ends = spark.createDataFrame([("a", 1, 2**31 + 3), ("a", 0, 4)], "topic string, partition int, end_offset bigint")
-    (doc,) = [r["offsets_json"] for r in ledger_checks.offsets_to_json(ends).collect()]
+    (doc,) = [r["offsets_json"] for r in ledger_audit.offsets_to_json(ends).collect()]
     assert json.loads(doc) == {"a": {"0": 4, "1": 2**31 + 3}}
     back = _docs(spark, [("a", 7, doc, 0)])
-    rows, rejected = ledger_checks.offsets_from_json(back)
+    rows, rejected = ledger_audit.offsets_from_json(back)
     assert sorted((r["partition"], r["start_offset"]) for r in rows.collect()) == [(0, 4), (1, 2**31 + 3)]
     assert rejected.count() == 0
 
@@ -85,7 +85,7 @@ def test_offsets_to_json_round_trips(spark):
 def test_partition_count_check(spark):
     docs = _docs(spark, [("a", 0, '{"a":{"0":1,"1":2}}', 0), ("a", 1, '{"a":{"0":1,"1":2,"2":0}}', 5)])
     topics = spark.createDataFrame([("a", 4), ("b", 2)], "topic string, partitions int")
-    got = {r["topic"]: tuple(r)[1:] for r in ledger_checks.partition_count_check(docs, topics).collect()}
+    got = {r["topic"]: tuple(r)[1:] for r in ledger_audit.partition_count_check(docs, topics).collect()}
     assert got["a"] == (4, 3, True, None)
     assert got["b"] == (2, None, None, None)
 
