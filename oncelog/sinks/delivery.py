@@ -81,15 +81,24 @@ def raise_on_mismatch(mismatches: DataFrame, what: str) -> None:
 
 @dataclass
 class LogCursor:
-    """What a series of attempts has already read and verified of a topic.
+    """What a series of attempts or batches has already read of a topic.
 
     ``files`` are the data files seen so far and ``ends`` the per-partition
-    ends checked so far.  The log is append-only, so an attempt only looks
-    at files that appeared since.
+    ends checked so far.  ``verified`` are files whose records were verified
+    and all lie below the batch being delivered, so verifying that batch
+    reads only the other files.  The log is append-only, so each attempt
+    looks only at files that appeared since.
     """
 
     files: dict[str, int]
     ends: dict[int, int]
+    verified: set[str] = field(default_factory=set)
+
+    @classmethod
+    def at(cls, log: LogTable, topic: str, ends: dict[int, int]) -> LogCursor:
+        """A cursor over the topic as it is now, whose records all end at ``ends``."""
+        files = log.data_files(topic)
+        return cls(files, dict(ends), set(files))
 
 
 def advance_cursor(log: LogTable, topic: str, cursor: LogCursor) -> dict[int, int]:
@@ -195,26 +204,34 @@ def deliver_prepared(
     if any(ends[p] < starts[p] + planned[p] for p in starts):
         log.append(missing.select(*RECORD_COLUMNS))
     if write_filter is None:
-        verify_written(batch, log)
+        if cursor is not None and cursor.verified:
+            fresh = {f for f in log.data_files(topic) if f not in cursor.verified}
+            verify_written(batch, log, fresh)
+        else:
+            verify_written(batch, log)
         result.ends_after = {p: starts[p] + planned[p] for p in starts}
         if cursor is not None:
             advance_cursor(log, topic, cursor)
+            cursor.verified = set(cursor.files)
     return result
 
 
-def verify_written(batch: PreparedBatch, log: LogTable) -> None:
+def verify_written(batch: PreparedBatch, log: LogTable, files: set[str] | None = None) -> None:
     """Check that the log holds exactly the batch's planned records in its range.
 
     Compares per-partition fingerprints of the plan (taken when the batch was
     prepared) and of the log's records in ``start <= offset < start +
-    planned``; only if they differ does a join list the mismatches.
+    planned``; only if they differ does a join list the mismatches.  With
+    ``files`` only those files are read: the caller knows every other file
+    lies below the batch's starts.
     """
     starts, planned = batch.starts, batch.planned
     ends = {p: starts[p] + planned[p] for p in starts}
     lo, hi = offsets_lookup(starts), offsets_lookup(ends)
     floor = min(starts.values()) if starts else 0
+    source = log.records(batch.topic) if files is None else log.read_files(files)
     held = (
-        log.records(batch.topic)
+        source.where(F.col("topic") == F.lit(batch.topic))
         .where(F.col("offset") >= F.lit(floor))
         .where((F.col("offset") >= lo) & (F.col("offset") < hi))
     )

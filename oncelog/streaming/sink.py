@@ -111,7 +111,7 @@ class ExactlyOnceSink:
         finally:
             prepared.release()
         if self.write_filter is None and cursor is None:
-            self.cursor = LogCursor(self.log.data_files(self.topic), dict(result.ends_after))
+            self.cursor = LogCursor.at(self.log, self.topic, result.ends_after)
         result.files = files
         self.results.append(result)
         if self.after_write is not None:
