@@ -54,8 +54,8 @@ class LogTable:
     def topic_dir(self, topic: str) -> str:
         return f"{self.root}/topic={topic}"
 
-    def data_files(self, topic: str) -> dict[str, int]:
-        """The topic's data files now with their sizes (a listing, no data read)."""
+    def data_files(self, topic: str) -> dict[str, tuple[int, int]]:
+        """The topic's data files now: ``(size, modification ms)`` (a listing, no data read)."""
         return data_file_sizes(self.spark, self.topic_dir(topic))
 
     def read_files(self, files: set[str]) -> DataFrame:

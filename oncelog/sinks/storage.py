@@ -108,8 +108,8 @@ def _arrow_name(path: str, inner: str) -> str:
     return inner
 
 
-def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """Data files under ``path`` (recursively) with their sizes in bytes."""
+def data_file_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Data files under ``path`` (recursively): ``(size in bytes, modification ms)``."""
     found = _arrow_fs(path)
     if found is not None:
         from pyarrow import fs as pafs
@@ -121,10 +121,10 @@ def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
         for f in afs.get_file_info(pafs.FileSelector(inner, recursive=True)):
             rel = f.path[len(inner):].split("/")
             if f.type == pafs.FileType.File and not any(seg.startswith(("_", ".")) for seg in rel if seg):
-                out[_arrow_name(path, f.path)] = int(f.size)
+                out[_arrow_name(path, f.path)] = (int(f.size), int(f.mtime_ns // 1_000_000))
         return out
     fs, jpath = _fs_and_path(spark, path)
-    out: dict[str, int] = {}
+    out: dict[str, tuple[int, int]] = {}
     if not fs.exists(jpath):
         return out
     it = fs.listFiles(jpath, True)
@@ -132,7 +132,7 @@ def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
         st = it.next()
         p = st.getPath()
         if not p.getName().startswith(("_", ".")):
-            out[p.toString()] = int(st.getLen())
+            out[p.toString()] = (int(st.getLen()), int(st.getModificationTime()))
     return out
 
 

@@ -74,6 +74,10 @@ class ExactlyOnceSink:
         The previous batch's stored starts bound every end from below, so the
         scan skips the log's older files.
         """
+        if self.cursor is None and batch_id > 0:
+            saved = self.ledger.read_cursor(self.topic, batch_id - 1)
+            if saved is not None:
+                self.cursor = LogCursor.resume(self.log, self.topic, saved)
         if self.cursor is not None:
             got = advance_cursor(self.log, self.topic, self.cursor)
             return {p: got.get(p, 0) for p in range(self.partitions)}
@@ -110,8 +114,10 @@ class ExactlyOnceSink:
             result = deliver_prepared(prepared, self.log, origin, self.write_filter, cursor)
         finally:
             prepared.release()
-        if self.write_filter is None and cursor is None:
-            self.cursor = LogCursor.at(self.log, self.topic, result.ends_after)
+        if self.write_filter is None:
+            if cursor is None:
+                self.cursor = LogCursor.at(self.log, self.topic, result.ends_after)
+            self.ledger.store_cursor(self.topic, batch_id, self.cursor.mark())
         result.files = files
         self.results.append(result)
         if self.after_write is not None:

@@ -162,3 +162,21 @@ def test_fingerprints_tell_apart_changed_repeated_and_missing_records(spark):
     assert collect_fingerprints(spark.createDataFrame(list(reversed(base)), cols)) == want
     for other in (changed, repeated, keyed):
         assert collect_fingerprints(spark.createDataFrame(other, cols)) != want
+
+
+def test_cursor_resumes_from_its_mark(spark, scratch):
+    from oncelog.sinks.delivery import LogCursor, advance_cursor
+
+    log = LogTable(spark, f"{scratch}/log").create()
+    first = deliver_batch(encode_rows(rows(spark, range(10)), "id", ()), TOPIC, 0, {0: 0, 1: 0}, log)
+    saved = LogCursor.at(log, TOPIC, first.ends_after).mark()
+    resumed = LogCursor.resume(log, TOPIC, saved)
+    assert advance_cursor(log, TOPIC, resumed) == first.ends_after
+    # Records appended afterwards, including to a new partition, are found from footers alone.
+    more = spark.createDataFrame(
+        [(TOPIC, 0, first.ends_after[0], "k", "x"), (TOPIC, 2, 0, "k", "y")],
+        "topic string, partition int, offset bigint, key string, value string",
+    )
+    log.append(more.repartition(2, "partition"))
+    later = LogCursor.resume(log, TOPIC, saved)
+    assert advance_cursor(log, TOPIC, later) == {0: first.ends_after[0] + 1, 1: first.ends_after[1], 2: 1}
