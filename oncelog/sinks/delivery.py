@@ -46,7 +46,8 @@ class BatchResult:
 
     @property
     def appended(self) -> dict[int, int]:
-        return {p: self.ends_after.get(p, 0) - self.ends_before.get(p, 0) for p in self.starts}
+        """Records appended per partition; empty for a partial attempt, whose ends were not read."""
+        return {p: self.ends_after[p] - self.ends_before.get(p, 0) for p in self.starts if p in self.ends_after}
 
 
 def current_ends(log: LogTable, topic: str, starts: dict[int, int]) -> dict[int, int]:
