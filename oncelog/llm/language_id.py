@@ -95,7 +95,8 @@ def fit(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, landmark_texts:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
     chosen = chosen.where(F.col("rank") <= sample_texts).select("doc_id", "rank").distinct()
-    sample = known.join(chosen, "doc_id").select("lang", "rank", _features(F.col("text")).alias("features"))
+    # At most `sample_texts` short rows for each language.
+    sample = known.join(F.broadcast(chosen), "doc_id").select("lang", "rank", _features(F.col("text")).alias("features"))
     rows = sorted((r["lang"], r["rank"], r["features"]) for r in sample.collect())
     languages = sorted({lang for lang, _, _ in rows})
     if not languages:
