@@ -29,7 +29,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,7 +49,7 @@ BLOCK_IDS = 1024
 #: Ids after which a run of documents ends.
 RUN_IDS = 1_000_000
 #: Words whose ids a task remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_200_000
 
 #: Ids per word and bits per id for each selector; selector 15 is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
@@ -150,13 +149,13 @@ _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïð
 _PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 
 
-class WordCache:
-    """Ids of whole texts, put together from the ids of their words.
+class WordIds(dict):
+    """The ids of words, worked out when first asked for; keys and values are bytes.
 
     The tokenizer drops white space and lower-cases, and it splits where a
     letter or digit and punctuation meet.  So a text's ids are those of its
     words one after another, and a word's are those of its stem and of the
-    points and commas behind it.  Stems of plain letters go to the tokenizer's
+    points and commas behind it.  Words of plain letters go to the tokenizer's
     model at once, others through all of its steps.
     """
 
@@ -165,58 +164,57 @@ class WordCache:
         self.model = tokenizer.model
         to_bytes = tokenizer.pre_tokenizer[1].pre_tokenize_str
         self.byte_letters = str.maketrans({letter: to_bytes(letter)[0][0] for letter in _PLAIN_LETTERS})
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; a null text has none."""
-        split = [(text or "").encode().split() for text in texts]
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        if len(self.stems) > CACHE_WORDS:
-            self.stems.clear()
-        for word in set().union(*split).difference(self.words):
-            text = word.decode()
-            stem = text.rstrip(".,")
-            if not stem or not stem[-1].isalnum():
-                stem = text
-            self.words[word] = self._stem_ids(stem) + (self._stem_ids(text[len(stem) :]) if stem != text else b"")
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
-
-    def _stem_ids(self, stem: str) -> bytes:
-        lower = stem.lower()
-        plain = _PLAIN_WORD.fullmatch(lower)
-        key = lower if plain else stem
-        ids = self.stems.get(key)
-        if ids is None:
-            if plain:
-                found = [token.id for token in self.model.tokenize(lower.translate(self.byte_letters))]
-            else:
-                found = self.tokenizer.encode(stem, add_special_tokens=False).ids
-            ids = self.stems[key] = struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if word.isalpha() and word.islower():
+            ids = self[word] = _as_bytes([token.id for token in self.model.tokenize(text)])
+            return ids
+        stem = text.rstrip(".,")
+        if stem != text and stem and stem[-1].isalnum():
+            ids = self[stem.encode()] + self[text[len(stem) :].encode()]
+        elif _PLAIN_WORD.fullmatch(text):
+            ids = _as_bytes([token.id for token in self.model.tokenize(text.translate(self.byte_letters))])
+        elif _PLAIN_WORD.fullmatch(lower := text.lower()):
+            ids = self[lower.encode()]
+        else:
+            ids = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
         return ids
 
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text as little-endian 32-bit integers; a null text has none."""
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=2)
-def _cache(path: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCache(load_tokenizer(path))
+def _word_ids(path: str) -> WordIds:
+    return WordIds(load_tokenizer(path))
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Encode all documents (``doc_id, text``), each followed by ``end_id``, into new token files."""
 
+    end = _as_bytes([end_id])
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = before = 0
+        words = _word_ids(tokenizer_path)
+        run = before = size = 0
         doc_ids, ids = [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                doc_ids += some.column(0).to_pylist()
-                ids += [np.append(x, np.uint32(end_id)) for x in _cache(tokenizer_path).encode(some.column(1).to_pylist())]
-                if sum(map(len, ids)) >= RUN_IDS:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                doc_ids.append(doc_id)
+                ids.append(words.encode(text.as_py()) + end)
+                size += len(ids[-1]) // 4
+                if size >= RUN_IDS:
                     yield _run(run, before, doc_ids, ids)
-                    run, before = run + 1, before + sum(map(len, ids))
+                    run, before, size = run + 1, before + size, 0
                     doc_ids, ids = [], []
         if ids:
             yield _run(run, before, doc_ids, ids)
@@ -227,14 +225,14 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = E
     return store(ordered.mapInArrow(runs, FILE_COLUMNS), "tokens", compression="zstd")
 
 
-def _run(run: int, before: int, doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
-    words, blocks = pack(np.concatenate(ids))
+def _run(run: int, before: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
+    words, blocks = pack(np.frombuffer(b"".join(ids), "<u4"))
     columns = {
         "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
         "run": pa.array([run], pa.int32()),
         "before": pa.array([before], pa.int64()),
         "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-        "lengths": pa.array([list(map(len, ids))], pa.list_(pa.int32())),
+        "lengths": pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int32())),
         "blocks": pa.array([blocks], pa.list_(pa.int32())),
         "words": pa.array([words.astype("<u8").tobytes()], pa.binary()),
     }
@@ -245,11 +243,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """Documents in token files: ``doc_id, start, ids``.
 
     ``start`` is the number of ids before the document, over all files.
+    ``ids`` are little-endian unsigned 32-bit integers, as ``np.frombuffer(ids, "<u4")`` reads them.
     """
     totals = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n)).alias("n"))
-    # One row for each file.
+    # One short row for each file.
     earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = files.join(totals.select("part", earlier.alias("earlier")), "part")
+    placed = files.join(F.broadcast(totals.select("part", earlier.alias("earlier"))), "part")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,22 +256,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 lengths = np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
                 ids = unpack(np.frombuffer(row["words"], "<u8"), np.array(row["blocks"]), int(ends[-1]))
-                lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids.view(np.int64))
+                offsets = pa.py_buffer(np.append(0, 4 * ends).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
                 starts = row["earlier"] + row["before"] + ends - lengths
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(starts), lists]
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(starts), packed]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    return placed.drop("part", "run").mapInArrow(documents, "doc_id long, start long, ids array<long>")
-
-
-def ids_checksum(ids: str) -> F.Column:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in lists], pa.int64())
-
-    return checksum(ids)
+    return placed.drop("part", "run").mapInArrow(documents, "doc_id long, start long, ids binary")
 
 
 def documents_in_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,5 +270,5 @@ def documents_in_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     files = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer)
     return read_token_files(files).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32")
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

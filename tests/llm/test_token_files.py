@@ -46,7 +46,7 @@ def test_documents_in_order(spark, monkeypatch, run_ids):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
         expected.append((i, before, ids))
         before += len(ids)
-    assert sorted((r["start"], r["doc_id"], r["ids"]) for r in found) == [(s, i, ids) for i, s, ids in expected]
+    assert sorted((r["start"], r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in found) == [(s, i, ids) for i, s, ids in expected]
 
 
 def test_all_documents(spark, data_dir):
