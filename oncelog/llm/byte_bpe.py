@@ -91,7 +91,8 @@ def token_ids(text: Column, ranks_path: str) -> Column:
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32))
 
-    return encode(text)
+    # Else Spark would encode again for each expression that uses the ids.
+    return encode.asNondeterministic()(text)
 
 
 def token_bytes(ids: Column, ranks_path: str) -> Column:

@@ -19,5 +19,5 @@ def test_stages_on_odd_documents(spark, data_dir):
 
 def test_run_returns_token_ids(spark, data_dir):
     found = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
-    assert found.columns == ["doc_id", "source", "lang", "token_ids"]
+    assert found.columns == ["doc_id", "source", "lang", "token_ids", "text"]
     assert found.where("size(token_ids) > 0").count() > 100
