@@ -37,9 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids."""
-    ids = byte_bpe.token_ids(F.col("text"), byte_bpe.ranks_file())
-    return docs.select("doc_id", "source", "lang", ids.alias("token_ids"))
+    """The documents' token ids, and the text that they decode to."""
+    encoded = byte_bpe.round_trip(docs, byte_bpe.ranks_file())
+    return encoded.select("doc_id", "source", "lang", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
