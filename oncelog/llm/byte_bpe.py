@@ -81,18 +81,30 @@ def _encode_parts(encoding: tiktoken.Encoding, text: str, at: int, end: int) ->
     return parts
 
 
+def _encode(texts: pa.Array, ranks_path: str) -> pa.Array:
+    encoding = load_encoding(ranks_path)
+    ids = [encode_text(encoding, text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.uint32)]).view(np.int32))
+
+
+def _decode(lists: pa.Array, ranks_path: str) -> pa.Array:
+    # Taking tokens from the vocabulary lays their bytes end to end, so a text is a slice.
+    tokens = vocabulary(ranks_path).take(lists.flatten())
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+    _, offsets, data = tokens.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(tokens) + 1)[ends] if len(tokens) else ends.astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), data])
+
+
 def token_ids(text: Column, ranks_path: str) -> Column:
     """The token ids (``array<int>``) of each text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(ranks_path)
-        ids = [encode_text(encoding, t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32))
+        return _encode(texts, ranks_path)
 
-    # Else Spark would encode again for each expression that uses the ids.
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def token_bytes(ids: Column, ranks_path: str) -> Column:
@@ -100,27 +112,28 @@ def token_bytes(ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        # Taking tokens from the vocabulary lays their bytes end to end, so a text is a slice.
-        tokens = vocabulary(ranks_path).take(lists.flatten())
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-        _, offsets, data = tokens.buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(tokens) + 1)[ends] if len(tokens) else ends.astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), data])
+        return _decode(lists, ranks_path)
 
     return decode(ids)
 
 
+def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Documents with ``token_ids`` and the bytes they decode to, ``decoded``, in place of columns so named."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, ranks_path)
+        return pa.StructArray.from_arrays([ids, _decode(ids, ranks_path)], ["token_ids", "decoded"])
+
+    own = [F.col(f"`{c}`") for c in documents.columns if c not in ("token_ids", "decoded")]
+    return documents.select(*own, both("text").alias("own_tokens")).select(*own, "own_tokens.*")
+
+
 def ranks_file(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Documents with ``token_ids`` and the bytes they decode to, ``decoded``."""
-    encoded = documents.withColumn("token_ids", token_ids(F.col("text"), ranks_path))
-    return encoded.withColumn("decoded", token_bytes(F.col("token_ids"), ranks_path))
-
-
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -31,7 +31,7 @@ WINDOW = 10
 TOLERANCE = 2
 
 #: About how many words of documents a segment holds, and characters of benchmark items one pass looks up.
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 500_000
 PASS_CHARS = 20_000_000
 
 # A-Z in lower case; every other ASCII character that isn't a digit or a-z becomes a space.

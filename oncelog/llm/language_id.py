@@ -55,7 +55,7 @@ class Model(NamedTuple):
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Every character's own number if it is a letter, else a space's."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
+    return np.fromiter((c if chr(c).isalpha() else 32 for c in range(0x110000)), np.uint32, 0x110000)
 
 
 def ngrams(text: str | None) -> np.ndarray | None:

@@ -68,7 +68,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        found = [text_fingerprint(t, shingle_words) for t in texts.to_pylist()]
+        found = [text_fingerprint(text.as_py(), shingle_words) for text in texts]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return simhash(text)
