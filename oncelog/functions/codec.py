@@ -70,10 +70,17 @@ def decode_value(value: Column | str, schema: str = FEED_RECORD_SCHEMA) -> Colum
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the text is shaped like one whole JSON object."""
+    """True when the text is one whole JSON object, with nothing but white space around it.
+
+    Spark's parser stops at the end of the first value.  Within an array only
+    ``]`` or a comma may follow it and within an object only ``}`` or a new
+    field, so a text that parses in both places has nothing behind it.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    text = F.regexp_replace(value, r"^\s+|\s+$", "")
-    return F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
+    in_array = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", strict)) == 1
+    in_object = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v string, bad string", strict)["bad"].isNull()
+    return F.coalesce(value.rlike(r"^\s*\{") & in_array & in_object, F.lit(False))
 
 
 def is_feed_record(value: Column | str) -> Column:

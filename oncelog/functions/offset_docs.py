@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oncelog.functions.codec import is_json_object
+
 OFFSET_DOC_SCHEMA = "map<string,map<string,bigint>>"
 
 
@@ -30,10 +32,10 @@ def topic_of_ledger_path(path: Column | str) -> Column:
 
 
 def _document_map(content: Column) -> Column:
-    """The parsed document, or null unless it is a well-formed offset document."""
+    """The parsed document, or null unless it is a well-formed offset document of one topic."""
     parsed = F.from_json(content, OFFSET_DOC_SCHEMA, {"mode": "PERMISSIVE"})
     well_formed = (
-        (F.size(parsed) >= 1)
+        (F.size(parsed) == 1)
         & F.forall(F.map_values(parsed), lambda m: m.isNotNull() & (F.size(m) >= 1))
         & F.forall(
             F.map_values(parsed),
@@ -41,9 +43,7 @@ def _document_map(content: Column) -> Column:
             & F.forall(F.map_values(m), lambda v: v.isNotNull()),
         )
     )
-    text = F.regexp_replace(content, r"^\s+|\s+$", "")
-    shaped = text.startswith("{") & text.endswith("}")
-    return F.when(F.coalesce(shaped & well_formed, F.lit(False)), parsed)
+    return F.when(F.coalesce(is_json_object(content) & well_formed, F.lit(False)), parsed)
 
 
 def parse_offset_documents(docs: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ def fingerprints(records: DataFrame) -> DataFrame:
     but for a collision of about 96 bits.  Partial aggregation sends one row
     per partition and task; no value crosses a shuffle.
     """
-    h1 = F.xxhash64("offset", "key", "value").cast("decimal(38,0)")
-    h2 = F.hash("offset", "key", "value").cast("decimal(38,0)")
+    # Hashes skip nulls, so which fields are null is hashed as well.
+    fields = ["offset", F.isnull("key"), F.isnull("value"), "key", "value"]
+    h1 = F.xxhash64(*fields).cast("decimal(38,0)")
+    h2 = F.hash(*fields).cast("decimal(38,0)")
     return records.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
     )

@@ -12,31 +12,32 @@
 5. number the rows from the partition's start offset.
 
 Steps 4 and 5 run inside the tasks of step 3 (a local sort, then the row's
-index in its task), so the whole plan has one shuffle.  Start offsets (one per partition) are inlined as a map
-literal, so the lookup needs neither a join nor a broadcast.
+index in its task), so the whole plan has one shuffle.  Start offsets (one per partition) are inlined as an array
+constant, so the lookup needs neither a join nor a broadcast.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncelog.functions.codec import JSON_WRITE_OPTIONS, encode_columns
 from oncelog.functions.routing import partition_of
-from oncelog.sinks.log_table import MAX_BROADCAST_PARTITIONS
 
 KEY = "_key"
 
 
 def offsets_lookup(offsets: dict[int, int], partition: Column | str = "partition") -> Column:
-    """``offsets[partition]`` as an expression; null for a partition not listed."""
-    if len(offsets) > MAX_BROADCAST_PARTITIONS:
-        raise ValueError("too many partitions to inline; join an offset table instead")
+    """``offsets[partition]`` as an expression; null for a partition not listed.
+
+    Partitions are numbered from 0, so the offsets become an array constant
+    and a lookup costs the same however many partitions there are.
+    """
     partition = F.col(partition) if isinstance(partition, str) else partition
-    if not offsets:
-        return F.lit(None).cast("bigint")
-    entries = [F.lit(x) for p, o in sorted(offsets.items()) for x in (int(p), int(o))]
-    return F.element_at(F.create_map(*entries), partition).cast("bigint")
+    listed = [offsets.get(p) for p in range(max(offsets, default=-1) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<bigint>"), partition)
 
 
 ROW = "_row"
@@ -48,7 +49,7 @@ def encode_rows(
     """``_key, value``: the key and the JSON value of the whole row.
 
     With ``defer`` the row travels as a struct (``_key, _row``) and is encoded
-    after the rows reach their partition's task; see :func:`encode_where_parallel`.
+    after the rows reach their partition's task, so the exchange carries columns, not text.
     """
     if defer:
         cols = [F.col("`" + c + "`").alias(c) for c in rows.columns if c not in set(exclude)]
@@ -58,18 +59,6 @@ def encode_rows(
     )
 
 
-def encode_where_parallel(rows: DataFrame, key: str, n: int, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """:func:`encode_rows`, encoding in whichever stage runs more tasks.
-
-    Encoding is most of the per-row work.  Before the exchange it runs in the
-    scan's tasks, after it in the topic's ``n`` partition tasks; the input's
-    split count (known from planning, nothing is read) decides.  A large
-    input has far more splits than a topic has partitions and encodes while
-    it scans; a small one routes raw rows and encodes ``n`` ways.
-    """
-    return encode_rows(rows, key, exclude, defer=n >= rows.rdd.getNumPartitions())
-
-
 def route_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
     """Adds ``partition``, the target partition of ``key`` in a topic of ``n``."""
     return df.withColumn("partition", partition_of(F.col("`" + key + "`"), n))
@@ -147,8 +136,7 @@ def plan_records(
     exclude: tuple[str, ...] = ("file_id",),
 ) -> DataFrame:
     """:func:`plan_encoded` over whole source rows keyed by ``key``."""
-    parts = len(starts) if n is None else n
-    return plan_encoded(encode_where_parallel(rows, key, parts, exclude), topic, starts, n)
+    return plan_encoded(encode_rows(rows, key, exclude, defer=True), topic, starts, n)
 
 
 def keep_smallest_value(encoded: DataFrame) -> DataFrame:

@@ -42,7 +42,6 @@ class BatchResult:
     ends_before: dict[int, int]
     planned: dict[int, int]
     ends_after: dict[int, int] = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
 
     @property
     def appended(self) -> dict[int, int]:
@@ -101,34 +100,6 @@ class LogCursor:
         files = log.data_files(topic)
         return cls(files, dict(ends), set(files))
 
-    def mark(self) -> dict:
-        """What a later run needs to resume: ends, and the listing's high-water mark.
-
-        Files change only by being added, and a new file is never older than
-        the newest one listed, so the newest modification time and the names
-        carrying it tell every later file apart without keeping the listing.
-        """
-        newest = max((m for _, m in self.files.values()), default=0)
-        at_mark = sorted(_tail(f) for f, (_, m) in self.files.items() if m == newest)
-        return {"ends": {str(p): o for p, o in sorted(self.ends.items())}, "mark": newest, "at_mark": at_mark}
-
-    @classmethod
-    def resume(cls, log: LogTable, topic: str, saved: dict) -> LogCursor:
-        """A cursor from :meth:`mark`, over the topic's files now."""
-        mark, at_mark = int(saved["mark"]), set(saved["at_mark"])
-        now = log.data_files(topic)
-        known = {
-            f: st for f, st in now.items()
-            if st[1] < mark or (st[1] == mark and _tail(f) in at_mark)
-        }
-        ends = {int(p): int(o) for p, o in saved["ends"].items()}
-        return cls(known, ends, set(known))
-
-
-def _tail(path: str) -> str:
-    """A log file's name with its partition directory, unique within a topic."""
-    return "/".join(path.rsplit("/", 2)[-2:])
-
 
 def advance_cursor(log: LogTable, topic: str, cursor: LogCursor) -> dict[int, int]:
     """Check the topic's new files against the known ends; return the new ends.

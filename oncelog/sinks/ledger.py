@@ -43,7 +43,7 @@ def parse_document(content: str | None, topic: str) -> dict[int, int] | None:
         doc = json.loads(content)
     except ValueError:
         return None
-    if not isinstance(doc, dict) or not isinstance(doc.get(topic), dict) or not doc[topic]:
+    if not isinstance(doc, dict) or len(doc) != 1 or not isinstance(doc.get(topic), dict) or not doc[topic]:
         return None
     out = {}
     for p, o in doc[topic].items():
@@ -156,23 +156,6 @@ class Ledger:
             stored = read_text(self.spark, path)
         return stored
 
-    def cursor_path(self, topic: str, batch_id: int) -> str:
-        return f"{self.root}/log-cursor/{topic}/{int(batch_id)}"
-
-    def store_cursor(self, topic: str, batch_id: int, saved: dict) -> None:
-        """Record where the log stood once batch ``batch_id`` verified (first write wins)."""
-        write_text_once(self.spark, self.cursor_path(topic, batch_id), json.dumps(saved))
-
-    def read_cursor(self, topic: str, batch_id: int) -> dict | None:
-        content = read_text(self.spark, self.cursor_path(topic, batch_id))
-        if not content:
-            return None
-        try:
-            saved = json.loads(content)
-        except ValueError:
-            return None
-        return saved if isinstance(saved, dict) and {"ends", "mark", "at_mark"} <= set(saved) else None
-
     def latest(self, topic: str) -> tuple[int, dict[int, int]] | None:
         """The highest batch id with complete starts for ``topic``, and those starts."""
         rows = explode_offsets(parse_offset_documents(self.documents())).where(

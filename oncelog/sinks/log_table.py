@@ -25,10 +25,6 @@ LOG_SCHEMA = (
 )
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
-# Largest partition count for which an offset table (one row per partition)
-# is broadcast to every task; larger ones go through a shuffle join.
-MAX_BROADCAST_PARTITIONS = 1 << 16
-
 
 class LogTable:
     """Append-only log of records under ``root``."""

@@ -25,15 +25,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """The rows spread over the session's cores when the input has fewer splits.
-
-    A file of one row group is read by one task, and per-row work such as
-    encoding whole rows then runs on one core.  A round-robin repartition
-    gives every core a share.  Inputs with at least as many splits as cores
-    (anything large) are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -22,7 +22,11 @@ from oncelog.sinks.delivery import BatchResult
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 from oncelog.sources.configs import IngestConfig
-from oncelog.streaming.sink import SOURCE_FILE, ExactlyOnceSink, appended_since
+from oncelog.streaming.sink import ExactlyOnceSink, appended_since
+
+# Spark skips files dated this long before the newest one it has seen.  Restored
+# and copied files keep their old dates, so no file may count as too old.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass
@@ -32,7 +36,7 @@ class IngestRun:
     config: IngestConfig
     topic: str
     partitions: int
-    ends_before: dict[int, int]
+    ends_before: dict[int, int] = field(default_factory=dict)
     ends_after: dict[int, int] = field(default_factory=dict)
     batches: list[BatchResult] = field(default_factory=list)
     progress: list[dict] = field(default_factory=list)
@@ -50,25 +54,21 @@ def batch_source(spark: SparkSession, config: IngestConfig) -> DataFrame:
 
 
 def open_stream(
-    spark: SparkSession, config: IngestConfig, schema: StructType | None = None, track_files: bool = False
+    spark: SparkSession, config: IngestConfig, schema: StructType | None = None
 ) -> DataFrame:
     """The job's source as a stream, with ``schema`` or an inferred one.
 
     The schema is inferred from a batch read unless the settings say
     ``explicit_infer_schema = false`` (the source then supplies its own); a
-    file source cannot stream without one.  With ``track_files`` each row
-    also carries the path of the file it came from (a file source's
-    ``_metadata``), for per-batch progress.
+    file source cannot stream without one.
     """
     if schema is None and config.explicit_infer_schema is not False:
         schema = source_schema(spark, config)
-    reader = spark.readStream.format(config.source_format).options(**config.reader_options())
+    options = {"maxFileAge": MAX_FILE_AGE} | config.reader_options()
+    reader = spark.readStream.format(config.source_format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    stream = reader.load(config.path)
-    if track_files:
-        stream = stream.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
-    return stream
+    return reader.load(config.path)
 
 
 def checkpoint_location(config: IngestConfig) -> str:
@@ -76,6 +76,17 @@ def checkpoint_location(config: IngestConfig) -> str:
     return f"{config.checkpoint_dir.rstrip('/')}/stream"
 
 
+def files_by_batch(spark: SparkSession, config: IngestConfig) -> DataFrame:
+    """``batch_id, path`` of the source files each micro-batch took, empty files included.
+
+    They come from the log that a file stream keeps in its checkpoint.
+    """
+    log = spark.read.text(f"{checkpoint_location(config)}/sources/0")
+    entries = log.select(F.from_json("value", "batchId bigint, path string").alias("entry"))
+    # Compacting the log repeats entries.
+    return entries.where("entry.path is not null").select(F.col("entry.batchId").alias("batch_id"), "entry.path").distinct()
+
+
 def topic_partition_count(topics: DataFrame, topic: str) -> int:
     row = topics.where(topics["topic"] == topic).select("partitions").first()
     if row is None:
@@ -93,7 +104,6 @@ def run_ingest(
     exclude: tuple[str, ...] = (),
     write_filter: Callable[[DataFrame], DataFrame] | None = None,
     after_write: Callable[[BatchResult], None] | None = None,
-    track_files: bool = False,
 ) -> IngestRun:
     """Run the job until the available input is drained, then stop.
 
@@ -104,11 +114,10 @@ def run_ingest(
         raise ValueError(f"config {config.config_id} has no checkpoint_dir")
     topic = config.target_topic
     n = topic_partition_count(topics, topic)
-    stream = open_stream(spark, config, schema, track_files)
+    stream = open_stream(spark, config, schema)
     key = config.key_column(stream.columns)
     ledger = Ledger(spark, config.checkpoint_dir)
-    before = collect_offsets(end_offsets(log.records(topic), topics, topic), "end_offset")
-    run = IngestRun(config, topic, n, before)
+    run = IngestRun(config, topic, n)
     sink = ExactlyOnceSink(
         log, ledger, topic, key, n, topics, dedup, exclude, write_filter, after_write
     )
@@ -123,7 +132,12 @@ def run_ingest(
     finally:
         run.batches = sink.results
         run.progress = [p for p in query.recentProgress]
-    run.ends_after = collect_offsets(end_offsets(log.records(topic), topics, topic), "end_offset")
+    if run.batches and run.batches[-1].ends_after:
+        # Batches found these ends and verified those, so the topic isn't read again.
+        run.ends_before, run.ends_after = run.batches[0].ends_before, run.batches[-1].ends_after
+    else:
+        run.ends_after = collect_offsets(end_offsets(log.records(topic), topics, topic), "end_offset")
+        run.ends_before = run.batches[0].ends_before if run.batches else run.ends_after
     return run
 
 

@@ -16,14 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.operators.delivery import DeliveryError
-from oncelog.operators.placement import encode_rows, encode_where_parallel, keep_smallest_value
+from oncelog.operators.placement import encode_rows, keep_smallest_value
 from oncelog.sinks.delivery import BatchResult, LogCursor, advance_cursor, deliver_prepared, prepare_batch
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 
-# Column a tracked stream carries with each row's source file; never delivered.
-SOURCE_FILE = "_source_file"
-
 
 class ExactlyOnceSink:
     """``foreachBatch`` target delivering each micro-batch to one topic.
@@ -74,10 +71,6 @@ class ExactlyOnceSink:
         The previous batch's stored starts bound every end from below, so the
         scan skips the log's older files.
         """
-        if self.cursor is None and batch_id > 0:
-            saved = self.ledger.read_cursor(self.topic, batch_id - 1)
-            if saved is not None:
-                self.cursor = LogCursor.resume(self.log, self.topic, saved)
         if self.cursor is not None:
             got = advance_cursor(self.log, self.topic, self.cursor)
             return {p: got.get(p, 0) for p in range(self.partitions)}
@@ -92,11 +85,6 @@ class ExactlyOnceSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files: list[str] = []
-        if SOURCE_FILE in batch.columns:
-            # At most maxFilesPerTrigger names: the batch's own file listing.
-            files = sorted(r[0] for r in batch.select(SOURCE_FILE).distinct().collect())
-            batch = batch.drop(SOURCE_FILE)
         starts, origin = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
         pinned = self.ledger.pin_schema(self.topic, batch_id, batch.schema.json())
         if pinned != batch.schema.json():
@@ -107,7 +95,7 @@ class ExactlyOnceSink:
         if self.dedup:
             encoded = keep_smallest_value(encode_rows(batch, self.key, self.exclude))
         else:
-            encoded = encode_where_parallel(batch, self.key, len(starts), self.exclude)
+            encoded = encode_rows(batch, self.key, self.exclude, defer=True)
         prepared = prepare_batch(encoded, self.topic, batch_id, starts)
         try:
             cursor = self.cursor if origin == "captured" and self._cursor_covers(starts) else None
@@ -117,8 +105,6 @@ class ExactlyOnceSink:
         if self.write_filter is None:
             if cursor is None:
                 self.cursor = LogCursor.at(self.log, self.topic, result.ends_after)
-            self.ledger.store_cursor(self.topic, batch_id, self.cursor.mark())
-        result.files = files
         self.results.append(result)
         if self.after_write is not None:
             self.after_write(result)

@@ -109,3 +109,12 @@ def test_other_column_types(spark):
     assert doc["m"] == {"k": None, "j": 1}
     assert isinstance(doc["i"], str) and "02:03:04" in doc["i"]
     assert doc["s"] == {"y": 2}
+
+
+def test_whole_json_objects_only(spark):
+    # Made-up values; the last ones have something behind or around the object.
+    good = ['{"record_id":1}', ' {"a":{"b":[1,2]}}\n', "{}"]
+    bad = ['{"record_id":1} x}', '{"record_id":1}{"a":2}', "{'record_id':1}", '{"a":1}}', '{"a":1}]}', '{"a":1},{"b":2}',
+           '{"a":1},"b":{}', '{"a":1', "[1]", '"{}"', "", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    assert [r[0] for r in rows.select(is_json_object("value")).collect()] == [True] * len(good) + [False] * len(bad)

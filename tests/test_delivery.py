@@ -164,19 +164,30 @@ def test_fingerprints_tell_apart_changed_repeated_and_missing_records(spark):
         assert collect_fingerprints(spark.createDataFrame(other, cols)) != want
 
 
-def test_cursor_resumes_from_its_mark(spark, scratch):
-    from oncelog.sinks.delivery import LogCursor, advance_cursor
+def test_fingerprints_tell_which_field_is_null(spark):
+    from oncelog.operators.delivery import collect_fingerprints
 
-    log = LogTable(spark, f"{scratch}/log").create()
-    first = deliver_batch(encode_rows(rows(spark, range(10)), "id", ()), TOPIC, 0, {0: 0, 1: 0}, log)
-    saved = LogCursor.at(log, TOPIC, first.ends_after).mark()
-    resumed = LogCursor.resume(log, TOPIC, saved)
-    assert advance_cursor(log, TOPIC, resumed) == first.ends_after
-    # Records appended afterwards, including to a new partition, are found from footers alone.
-    more = spark.createDataFrame(
-        [(TOPIC, 0, first.ends_after[0], "k", "x"), (TOPIC, 2, 0, "k", "y")],
-        "topic string, partition int, offset bigint, key string, value string",
+    cols = "partition int, offset bigint, key string, value string"
+    planned, swapped = [(0, 0, None, "a")], [(0, 0, "a", None)]
+    assert collect_fingerprints(spark.createDataFrame(planned, cols)) != collect_fingerprints(
+        spark.createDataFrame(swapped, cols)
     )
-    log.append(more.repartition(2, "partition"))
-    later = LogCursor.resume(log, TOPIC, saved)
-    assert advance_cursor(log, TOPIC, later) == {0: first.ends_after[0] + 1, 1: first.ends_after[1], 2: 1}
+
+
+def test_every_kind_of_mismatch_is_listed(spark):
+    from oncelog.operators.delivery import verify_offsets
+
+    cols = "topic string, partition int, offset bigint, key string, value string"
+    plan = spark.createDataFrame([(TOPIC, 0, o, None, f"v{o}") for o in range(5, 9)], cols)
+    held = [(TOPIC, 0, 5, None, "v5"), (TOPIC, 0, 6, None, "other"), (TOPIC, 0, 7, None, "v7"), (TOPIC, 0, 7, None, "v7")]
+    held += [(TOPIC, 0, 4, None, "before"), (TOPIC, 0, 9, None, "after")]
+    found = verify_offsets(plan, spark.createDataFrame(held, cols), {0: 5}, {0: 4}).collect()
+    assert {(r["offset"], r["kind"]) for r in found} == {(6, "differs"), (7, "repeated"), (8, "missing")}
+
+
+def test_lookup_of_many_partitions(spark):
+    from oncelog.operators.placement import offsets_lookup
+
+    ends = {p: 3 * p for p in range(100_000) if p != 7}
+    rows = spark.createDataFrame([(0,), (7,), (99_999,), (100_000,)], "partition int")
+    assert [r[0] for r in rows.select(offsets_lookup(ends)).collect()] == [0, None, 299_997, None]

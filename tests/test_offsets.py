@@ -107,3 +107,12 @@ def test_ledger_lists_both_document_layouts(spark, scratch):
         for r in explode_offsets(parse_offset_documents(ledger.documents())).collect()
     )
     assert rows == [("a", 0, 0, 3), ("a", 0, 1, 5), ("b", 4, 0, 7)]
+
+
+def test_documents_of_one_topic_only(spark):
+    from oncelog.functions.offset_docs import parse_offset_documents
+
+    contents = ['{"t":{"0":1}}', '{"t":{"0":1}} }', '{"t":{"0":1},"u":{"0":1}}']
+    docs = spark.createDataFrame([(f"c/kafka-target-topic-t-offsets/{i}", c) for i, c in enumerate(contents)], "path string, content string")
+    parsed = parse_offset_documents(docs.selectExpr("*", "current_timestamp() AS modified_at"))
+    assert [r["parsable"] for r in parsed.orderBy("batch_id").collect()] == [True, False, False]

@@ -123,3 +123,44 @@ def test_scenarios_in_order(spark, job):
     )
     for r in offsets.collect():
         assert r["n"] == r["d"] == r["m"] + 1
+
+
+def _set_dates(folder, days):
+    """Date all data files below a local folder so many days back."""
+    import os
+    import time
+    from pathlib import Path
+
+    then = time.time() - days * 86_400
+    for path in Path(folder.removeprefix("file:")).rglob("*.parquet"):
+        os.utime(path, (then, then))
+
+
+def test_old_dates_of_source_and_log_files_do_not_matter(spark, job):
+    from dataclasses import replace
+
+    from oncelog.sinks.storage import work_dir
+    from oncelog.streaming.job import files_by_batch
+
+    root = work_dir(spark, "old-dates")
+    config = replace(job["config"], options={"path": f"{root}/source"}, checkpoint_dir=f"{root}/checkpoint")
+    own = {**job, "config": config, "log": LogTable(spark, f"{root}/log").create()}
+    _add(spark, own, range(5))
+    _run(spark, own)
+    _set_dates(f"{root}/log", 30)
+    # A restored file: new to the source, but dated long before the first ones.
+    rows = spark.createDataFrame([(i, f"dummy{i}") for i in range(5, 10)], SCHEMA)
+    append_files(rows, f"{root}/restored", 1)
+    _set_dates(f"{root}/restored", 10)
+    import shutil
+    from pathlib import Path
+
+    for path in Path(f"{root}/restored".removeprefix("file:")).glob("*.parquet"):
+        shutil.copy2(path, f"{root}/source".removeprefix("file:"))
+    _run(spark, own)
+    _add(spark, own, range(10, 15))
+    _run(spark, own)
+    held = [(r["partition"], r["offset"]) for r in own["log"].records(TOPIC).collect()]
+    assert len(held) == len(set(held)) == 15
+    files = {r["batch_id"] for r in files_by_batch(spark, config).collect()}
+    assert files == {0, 1, 2}
