@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from oncelog.operators.delivery import DeliveryError
 from oncelog.sinks.log_table import LogTable
 from oncelog.sinks.storage import work_dir
 from oncelog.sources.configs import IngestConfig
