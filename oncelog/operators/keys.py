@@ -43,33 +43,19 @@ def drop_exact_repeats(rows: DataFrame) -> DataFrame:
 def duplicate_keys(feed: DataFrame, key: str = "record_id", file_col: str = "file_id") -> DataFrame:
     """Every non-null key found on two or more rows, with its spread.
 
-    ``payloads`` counts distinct whole rows ignoring the file column.  The
-    repeated keys are found first with a partially aggregated count; only
-    their rows are then grouped in detail, which keeps the expensive distinct
-    counts to the small repeated share.
+    ``payloads`` counts distinct whole rows ignoring the file column.  One
+    scan feeds every count, and each is aggregated before its shuffle, so a
+    key repeated many times costs one row per task and distinct payload.
     """
-    k = F.col(_q(key))
-    repeated = feed.where(k.isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    rows = feed.join(repeated.select(F.col("_k").alias(key)), key, "left_semi")
-    payload_cols = [c for c in feed.columns if c != file_col]
-    distinct_payloads = rows.groupBy(key, *[F.col(_q(c)) for c in payload_cols if c != key]).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    per_key_payloads = distinct_payloads.groupBy(key).agg(F.count(F.lit(1)).alias("payloads"))
-    spread = rows.groupBy(key).agg(
+    payload = F.struct(*[F.col(_q(c)).alias(c) for c in feed.columns if c != file_col])
+    per_key = feed.where(F.col(_q(key)).isNotNull()).groupBy(F.col(_q(key)).alias("record_id")).agg(
         F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(payload).alias("payloads"),
         F.countDistinct(file_col).alias("files"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
     )
-    return spread.join(per_key_payloads, key).select(
-        F.col(key).alias("record_id"),
-        F.col("rows").cast("bigint"),
-        F.col("payloads").cast("bigint"),
-        F.col("files").cast("bigint"),
-        "first_created",
-        "last_created",
-    )
+    return per_key.where("rows > 1")
 
 
 def key_precondition_report(rows: DataFrame, key: str = "record_id", group: str = "source") -> DataFrame:

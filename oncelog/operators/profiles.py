@@ -142,12 +142,19 @@ def arrival_lag_quantiles(rows_with_files: DataFrame) -> DataFrame:
     )
 
 
-def oversize_records(rows: DataFrame, topic: str, max_bytes: int, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """Rows whose encoded payload exceeds what the topic accepts."""
-    size = value_bytes(encode_columns(rows, exclude))
-    return rows.select(
-        F.lit(topic).alias("topic"), "record_id", "file_id", size.alias("value_bytes")
-    ).where(F.col("value_bytes") > F.lit(max_bytes))
+def oversize_records(rows: DataFrame, limits: DataFrame, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Rows whose encoded payload exceeds what their source's topic accepts.
+
+    ``rows`` carry their ``source``; ``limits`` has one row per source:
+    ``source, topic, max_message_bytes``.
+    """
+    size = value_bytes(encode_columns(rows, (*exclude, "source")))
+    return (
+        rows.select("source", "record_id", "file_id", size.alias("value_bytes"))
+        .join(limits, "source")
+        .where(F.col("value_bytes") > F.col("max_message_bytes"))
+        .select("topic", "record_id", "file_id", "value_bytes")
+    )
 
 
 def roundtrip_fidelity(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

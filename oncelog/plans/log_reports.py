@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from oncelog.functions.offset_docs import explode_offsets, parse_offset_documents
 from oncelog.operators import ledger_audit, log_audit
+from oncelog.operators.placement import offsets_lookup
 from oncelog.plans.context import delivery_topics
 from oncelog.sinks.ledger import Ledger
-from oncelog.sinks.log_table import LOG_COLUMNS, collect_offsets, end_offsets
+from oncelog.sinks.log_table import LOG_COLUMNS, end_offsets
 from oncelog.sinks.storage import work_dir
 from oncelog.sources.tables import Tables
 
@@ -125,28 +126,31 @@ def log_range_scan(
     start: dict[int, int] | None = None,
     stop: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Records between two offset documents (default: a topic's first and last parsable one)."""
+    """Records between two offset documents (default: a topic's first and last parsable one).
+
+    ``start`` and ``stop`` replace those documents' offsets for one ``topic``.
+    """
     t = Tables(spark, tables_dir)
     entries = explode_offsets(parse_offset_documents(t.offset_files))
-    names = [topic] if topic else [r["topic"] for r in entries.select("topic").distinct().collect()]
-    parts = []
-    for name in sorted(names):
-        lo, hi = start, stop
-        if lo is None or hi is None:
-            mine = entries.where(F.col("topic") == F.lit(name))
-            ends = mine.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-            docs = {
-                b: {r["partition"]: r["start_offset"] for r in mine.where(F.col("batch_id") == b).collect()}
-                for b in {ends["lo"], ends["hi"]}
-            }
-            lo = lo if lo is not None else docs[ends["lo"]]
-            hi = hi if hi is not None else docs[ends["hi"]]
-        recs = t.log_records.where(F.col("topic") == F.lit(name))
-        parts.append(log_audit.range_scan(recs, lo, hi).select(*LOG_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    span = entries.groupBy("topic").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    bounds = entries.join(span, "topic").groupBy("topic", "partition").agg(
+        F.min(F.when(F.col("batch_id") == F.col("first"), F.col("start_offset"))).alias("lo"),
+        F.min(F.when(F.col("batch_id") == F.col("last"), F.col("start_offset"))).alias("hi"),
+    )
+    if topic is None:
+        if start is not None or stop is not None:
+            raise ValueError("offsets are given for one topic: name it")
+        records = t.log_records.join(span.select("topic"), "topic", "left_semi")
+    else:
+        records = t.log_records.where(F.col("topic") == F.lit(topic))
+        partitions = records.select("topic", "partition").distinct()
+        bounds = partitions.join(bounds, ["topic", "partition"], "left").select(
+            "topic",
+            "partition",
+            (F.col("lo") if start is None else offsets_lookup(start)).alias("lo"),
+            (F.col("hi") if stop is None else offsets_lookup(stop)).alias("hi"),
+        )
+    return log_audit.range_scan(records.select(*LOG_COLUMNS), bounds)
 
 
 def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,34 +185,25 @@ def pin_batch_offsets(
     before being returned as ``captured``.
     """
     t = Tables(spark, tables_dir)
-    latest = ledger_audit.latest_documents(t.offset_files)
-    known = {r["topic"]: r["partitions"] for r in t.log_topics.select("topic", "partitions").collect()}
-    entries = explode_offsets(parse_offset_documents(t.offset_files))
-    ledger = None
+    latest = ledger_audit.latest_documents(t.offset_files).join(t.log_topics.select("topic"), "topic", "left_semi")
+    latest = latest.where(F.col("batch_id").isNotNull())
+    entries = explode_offsets(parse_offset_documents(t.offset_files)).join(latest, ["topic", "batch_id"], "left_semi")
+    stored = entries.select("topic", "batch_id", "partition", "start_offset", F.lit("stored").alias("origin"))
+    absent = latest.join(entries, ["topic", "batch_id"], "left_anti")
+    batches = {r["topic"]: r["batch_id"] for r in absent.collect()}
+    if not batches:
+        return stored
+    # One pass over the log finds the ends of every topic that needs them.
+    topics = t.log_topics.where(F.col("topic").isin(list(batches)))
+    found: dict[str, dict[int, int]] = {topic: {} for topic in batches}
+    for r in end_offsets(t.log_records.where(F.col("topic").isin(list(batches))), topics).collect():
+        found[r["topic"]][r["partition"]] = r["end_offset"]
+    ledger = Ledger(spark, ledger_dir or work_dir(spark, "ledger"))
     rows = []
-    for r in latest.collect():
-        topic, b = r["topic"], r["batch_id"]
-        if topic not in known or b is None:
-            continue
-        stored = None
-        if r["parsable"]:
-            got = entries.where((F.col("topic") == F.lit(topic)) & (F.col("batch_id") == F.lit(b)))
-            stored = {x["partition"]: x["start_offset"] for x in got.collect()} or None
-        if stored is not None:
-            rows += [(topic, int(b), int(p), int(o), "stored") for p, o in sorted(stored.items())]
-            continue
-        if ledger is None:
-            ledger = Ledger(spark, ledger_dir or work_dir(spark, "ledger"))
-
-        def capture(topic=topic):
-            ends = collect_offsets(end_offsets(t.log_records, t.log_topics, topic), "end_offset")
-            return {p: ends.get(p, 0) for p in range(known[topic])}
-
-        starts, origin = ledger.pin(topic, b, capture)
-        rows += [(topic, int(b), int(p), int(o), origin) for p, o in sorted(starts.items())]
-    return spark.createDataFrame(
-        rows, "topic string, batch_id bigint, partition int, start_offset bigint, origin string"
-    )
+    for topic, batch_id in batches.items():
+        starts, origin = ledger.pin(topic, batch_id, lambda: found[topic])
+        rows += [(topic, batch_id, p, offset, origin) for p, offset in starts.items()]
+    return stored.unionByName(spark.createDataFrame(rows, stored.schema))
 
 
 # DuckDB statements stating what the queries above return, over views named

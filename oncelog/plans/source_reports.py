@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oncelog.operators import keys, profiles
-from oncelog.plans.context import source_context
+from oncelog.plans.context import source_context, source_topic
 from oncelog.sources import configs as settings
 from oncelog.sources.feed import (
     default_source,
@@ -79,12 +79,14 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def oversize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every source whose payload exceeds its topic's message limit."""
     t = Tables(spark, tables_dir)
-    out = None
-    for r in list_sources(t.source_files).select("source").orderBy("source").collect():
-        ctx = source_context(spark, tables_dir, r["source"])
-        part = profiles.oversize_records(ctx.rows(keep_file_id=True), ctx.topic, ctx.max_message_bytes)
-        out = part if out is None else out.unionByName(part)
-    return out
+    topics = t.log_topics.collect()
+    max_bytes = {r["topic"]: r["max_message_bytes"] for r in topics}
+    targets = {r["source"]: source_topic(t, r["source"], topics) for r in list_sources(t.source_files).collect()}
+    limits = spark.createDataFrame(
+        [(source, topic, max_bytes[topic]) for source, topic in targets.items()],
+        "source string, topic string, max_message_bytes bigint",
+    )
+    return profiles.oversize_records(_with_source(t).drop("arrived_at"), limits)
 
 
 def roundtrip_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:

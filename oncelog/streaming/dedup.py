@@ -1,82 +1,68 @@
 """Keyed stream dedup: each key is delivered only the first time it appears.
 
 Spark's ``dropDuplicates`` keeps whichever row of a new key it meets first in
-a micro-batch, which differs between replays.  Here the rows of a key within
-one batch meet in one group of ``applyInPandasWithState``: the smallest
-encoded value is kept, and the key's state remembers it was delivered, across
-batches and restarts (the state store is checkpointed with the query).  Rows
-with a null key are never deduplicated.
+a micro-batch, which differs between replays.  Here a ``foreachBatch`` target
+keeps the row with the smallest encoded value, and the table it writes is
+also the record of the keys delivered so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from oncelog.functions.codec import encode_columns
+from oncelog.operators.keys import dedup_by_key
+from oncelog.sinks.storage import has_files, make_dirs, read_text, write_text_once
 
-SEEN_STATE = "seen boolean"
+BATCH, ATTEMPT = "_batch", "_attempt"
 
 
-# JSON options under which a row survives to_json and from_json unchanged:
-# timestamps keep their microseconds; everything else already round-trips.
-LOSSLESS_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "dateFormat": "yyyy-MM-dd",
-    "timeZone": "UTC",
-}
+class FirstDeliveryTable:
+    """``foreachBatch`` target that keeps each non-null key only at its first batch.
 
+    Every attempt at a batch writes its own folder under ``<root>/rows``; the
+    attempt counts once ``<root>/commits/<batch>`` names it, so a crash leaves
+    rows that no reader sees and a replayed batch adds nothing.  Rows with a null
+    key are all kept.  Each batch reads the key column of the rows kept before.
+    """
 
-def dedup_stream(stream: DataFrame, key: str, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """The stream with each non-null key kept only once, at its first batch.
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, exclude: tuple[str, ...] = ()):
+        self.spark, self.root, self.schema, self.key, self.exclude = spark, root.rstrip("/"), schema, key, exclude
+        make_dirs(spark, f"{self.root}/commits")
 
-    Only strings cross into Python: the row's delivery value (which decides
-    the choice) and a lossless JSON image of the row, turned back into the
-    row's columns on the JVM side; pandas never holds typed values it could
-    change (NaN, 64-bit integers, microseconds).  Rows with a null key bypass
-    the stateful step through a union, so they never gather in one group.  A
-    key's rows in a batch arrive as Arrow record batches and only the running
-    smallest value is kept, so a key repeated many times costs no more memory
-    than one row.  The group function is defined here so it travels to the
-    Python workers by value, without the package installed on them.
-    """
+    def rows(self) -> DataFrame:
+        """The rows of all committed batches."""
+        if not has_files(self.spark, f"{self.root}/commits"):
+            return self.spark.createDataFrame([], self.schema)
+        commits = self.spark.read.text(f"{self.root}/commits").select(F.col("value").alias(ATTEMPT))
+        written = StructType([*self.schema.fields]).add(BATCH, "long").add(ATTEMPT, "string")
+        rows = self.spark.read.schema(written).parquet(f"{self.root}/rows")
+        return rows.join(commits, ATTEMPT, "left_semi").select(*self.schema.names)
 
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best, best_bytes = None, None
-        for frame in batches:
-            if frame.empty:
-                continue
-            encoded = frame["_value"].map(lambda v: v.encode("utf-8"))
-            i = encoded.idxmin()
-            if best_bytes is None or encoded[i] < best_bytes:
-                best, best_bytes = frame.at[i, "_row"], encoded[i]
-        if best is None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        commit = f"{self.root}/commits/{batch_id}"
+        if read_text(self.spark, commit) is not None:
             return
-        state.update((True,))
-        yield pd.DataFrame({"_row": [best]})
+        attempt = uuid.uuid4().hex
+        delivered = self.rows().select(self.key)
+        fresh = dedup_by_key(batch, self.key, self.exclude).join(delivered, self.key, "left_anti")
+        fresh.select(*self.schema.names).write.parquet(f"{self.root}/rows/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        write_text_once(self.spark, commit, attempt)
 
-    col = F.col("`" + key + "`")
-    cols = [F.col("`" + c + "`").alias(c) for c in stream.columns]
-    keyed = stream.where(col.isNotNull()).select(
-        col.alias("_k"),
-        encode_columns(stream, exclude).alias("_value"),
-        F.to_json(F.struct(*cols), LOSSLESS_JSON).alias("_row"),
-    )
-    kept = keyed.groupBy("_k").applyInPandasWithState(
-        first_delivery,
-        outputStructType="_row string",
-        stateStructType=SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+def dedup_to_table(
+    stream: DataFrame, key: str, root: str, checkpoint: str, exclude: tuple[str, ...] = ()
+) -> DataFrame:
+    """Drain the stream into a :class:`FirstDeliveryTable` under ``root`` and read it."""
+    table = FirstDeliveryTable(stream.sparkSession, root, stream.schema, key, exclude)
+    query = (
+        stream.writeStream.foreachBatch(table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    rows = kept.select(F.from_json("_row", stream.schema, LOSSLESS_JSON).alias("_r")).select("_r.*")
-    return rows.unionByName(stream.where(col.isNull()))
+    query.awaitTermination()
+    return table.rows()
