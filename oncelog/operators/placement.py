@@ -86,7 +86,15 @@ def sort_within_partition(encoded: DataFrame, n: int) -> DataFrame:
     routed = align_partitions(route_by_key(encoded, KEY, n), n)
     if ROW in routed.columns:
         routed = routed.select(KEY, "partition", F.to_json(ROW, JSON_WRITE_OPTIONS).alias("value"))
-    ordered = routed.sortWithinPartitions(F.col(KEY).asc_nulls_first(), F.col("value").asc())
+    return with_positions(routed, F.col(KEY).asc_nulls_first(), F.col("value").asc())
+
+
+def with_positions(aligned: DataFrame, *order: Column) -> DataFrame:
+    """Adds ``position``, each row's place from 0 in its partition's ``order``.
+
+    ``aligned`` comes from :func:`align_partitions`.
+    """
+    ordered = aligned.sortWithinPartitions(*order)
     task = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), TASK_SHIFT)
     checked = F.when(

@@ -25,7 +25,6 @@ from oncelog.operators.delivery import (
 )
 from oncelog.operators.placement import offsets_lookup, plan_encoded
 from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
-from oncelog.sinks.storage import parquet_column_ranges
 
 # How many mismatches a failed verification quotes in its error.
 MISMATCHES_QUOTED = 5
@@ -42,11 +41,32 @@ class BatchResult:
     ends_before: dict[int, int]
     planned: dict[int, int]
     ends_after: dict[int, int] = field(default_factory=dict)
+    segments: set[str] = field(default_factory=set)
 
     @property
     def appended(self) -> dict[int, int]:
-        """Records appended per partition; empty for a partial attempt, whose ends were not read."""
-        return {p: self.ends_after[p] - self.ends_before.get(p, 0) for p in self.starts if p in self.ends_after}
+        """Records appended per partition."""
+        return {p: self.ends_after[p] - self.ends_before.get(p, 0) for p in self.starts}
+
+    @property
+    def complete(self) -> bool:
+        """Whether the log holds the whole batch."""
+        return all(self.ends_after[p] == start + self.planned[p] for p, start in self.starts.items())
+
+    @property
+    def position(self) -> LogPosition:
+        return LogPosition(self.segments, self.ends_after)
+
+
+@dataclass
+class LogPosition:
+    """The segments of a topic that were read and verified, and the ends they leave.
+
+    It holds as long as the topic has just these segments.
+    """
+
+    segments: set[str]
+    ends: dict[int, int]
 
 
 def current_ends(log: LogTable, topic: str, starts: dict[int, int]) -> dict[int, int]:
@@ -79,66 +99,6 @@ def raise_on_mismatch(mismatches: DataFrame, what: str) -> None:
         raise DeliveryError(f"{what}: {listed}")
 
 
-@dataclass
-class LogCursor:
-    """What a series of attempts or batches has already read of a topic.
-
-    ``files`` are the data files seen so far and ``ends`` the per-partition
-    ends checked so far.  ``verified`` are files whose records were verified
-    and all lie below the batch being delivered, so verifying that batch
-    reads only the other files.  The log is append-only, so each attempt
-    looks only at files that appeared since.
-    """
-
-    files: dict[str, tuple[int, int]]
-    ends: dict[int, int]
-    verified: set[str] = field(default_factory=set)
-
-    @classmethod
-    def at(cls, log: LogTable, topic: str, ends: dict[int, int]) -> LogCursor:
-        """A cursor over the topic as it is now, whose records all end at ``ends``."""
-        files = log.data_files(topic)
-        return cls(files, dict(ends), set(files))
-
-
-def advance_cursor(log: LogTable, topic: str, cursor: LogCursor) -> dict[int, int]:
-    """Check the topic's new files against the known ends; return the new ends.
-
-    Only file footers are read (row counts and offset statistics).  Every
-    new file must hold a run of consecutive offsets, and per partition the
-    runs must continue the verified end without gaps or overlaps.  Record
-    contents are verified once the batch completes.
-    """
-    now = log.data_files(topic)
-    new = sorted(f for f in now if f not in cursor.files)
-    ends = dict(cursor.ends)
-    runs: dict[int, list[tuple[int, int, int]]] = {}
-    for f, rows, lo, hi in parquet_column_ranges(log.spark, new, "offset"):
-        if rows == 0:
-            continue
-        p = partition_of_path(f)
-        runs.setdefault(p, []).append((lo, hi, rows))
-    for p, pieces in runs.items():
-        for lo, hi, rows in sorted(pieces):
-            # A partition added since the cursor was taken starts at offset 0.
-            if lo != ends.get(p, 0) or hi - lo + 1 != rows:
-                raise DeliveryError(
-                    f"{topic}: partition {p} gained records that do not continue offset {ends.get(p)}"
-                )
-            ends[p] = hi + 1
-    cursor.files = now
-    cursor.ends = ends
-    return ends
-
-
-def partition_of_path(path: str) -> int:
-    """The partition number in a log file's ``partition=<p>`` directory."""
-    for part in reversed(path.split("/")):
-        if part.startswith("partition="):
-            return int(part.split("=", 1)[1])
-    raise ValueError(f"{path} is not inside a partition directory")
-
-
 @dataclass
 class PreparedBatch:
     """A batch's plan, kept for every attempt that reuses its pinned starts."""
@@ -155,12 +115,17 @@ class PreparedBatch:
 
 
 def prepare_batch(encoded: DataFrame, topic: str, batch_id: int, starts: dict[int, int]) -> PreparedBatch:
-    """Plan ``_key, value`` rows from pinned ``starts`` and count them per partition.
+    """Plan ``_key, value`` rows from pinned ``starts`` and count them per partition."""
+    return prepare_plan(plan_encoded(encoded, topic, starts), topic, batch_id, starts)
+
+
+def prepare_plan(plan: DataFrame, topic: str, batch_id: int, starts: dict[int, int]) -> PreparedBatch:
+    """A batch from records already placed at their offsets.
 
     The plan is kept with ``MEMORY_AND_DISK``: lost blocks are recomputed
     from the batch, which replays identically.
     """
-    plan = plan_encoded(encoded, topic, starts).persist(StorageLevel.MEMORY_AND_DISK)
+    plan = plan.persist(StorageLevel.MEMORY_AND_DISK)
     prints = collect_fingerprints(plan)
     planned = {p: prints.get(p, (0, 0, 0))[0] for p in starts}
     return PreparedBatch(topic, batch_id, dict(starts), plan, planned, prints)
@@ -171,24 +136,23 @@ def deliver_prepared(
     log: LogTable,
     origin: str = "captured",
     write_filter: Callable[[DataFrame], DataFrame] | None = None,
-    cursor: LogCursor | None = None,
+    position: LogPosition | None = None,
 ) -> BatchResult:
     """One attempt at a prepared batch: append what is missing, then verify.
 
     Reads the log's current ends, refuses a log that cannot be continued,
     checks that what it is about to skip really is the plan's records,
-    appends the missing suffix with one writer per partition and
-    verifies what it appended.  ``write_filter`` narrows the append, as a
-    task dying part-way would; without it the batch's whole range is
-    verified and the result carries the ends after the write.
-
-    With a ``cursor`` (kept by earlier attempts or batches in this process,
-    whose writes were verified) only the footers of log files that appeared
-    since are read, instead of the topic's offsets.
+    appends the missing suffix with one writer per partition and verifies
+    what the topic gained.  ``write_filter`` narrows the append, as a task
+    dying part-way would.
+
+    With the ``position`` an earlier attempt or batch left, the topic's ends
+    are read only if someone else has appended since.
     """
     topic, starts, planned, plan = batch.topic, batch.starts, batch.planned, batch.plan
-    if cursor is not None:
-        ends = advance_cursor(log, topic, cursor)
+    segments = log.segments(topic)
+    if position is not None and position.segments == segments:
+        ends = {p: position.ends.get(p, 0) for p in starts}
         check_resume_point(starts, ends, planned)
     else:
         ends = current_ends(log, topic, starts)
@@ -198,53 +162,41 @@ def deliver_prepared(
                 verify_range(plan, log.records(topic), starts, ends),
                 f"batch {batch.batch_id} of {topic}: the log holds records the plan does not",
             )
-    result = BatchResult(topic, batch.batch_id, origin, dict(starts), ends, planned)
+    result = BatchResult(topic, batch.batch_id, origin, dict(starts), ends, planned, dict(ends), segments)
+    if result.complete:
+        return result
     missing = skip_delivered(plan, ends)
     if write_filter is not None:
         missing = write_filter(missing)
-    if any(ends[p] < starts[p] + planned[p] for p in starts):
-        log.append(missing.select(*RECORD_COLUMNS))
-    if write_filter is None:
-        if cursor is not None and cursor.verified:
-            fresh = {f for f in log.data_files(topic) if f not in cursor.verified}
-            verify_written(batch, log, fresh)
-        else:
-            verify_written(batch, log)
-        result.ends_after = {p: starts[p] + planned[p] for p in starts}
-        if cursor is not None:
-            advance_cursor(log, topic, cursor)
-            cursor.verified = set(cursor.files)
+    log.append(missing.select(*RECORD_COLUMNS))
+    result.segments = log.segments(topic)
+    result.ends_after = verify_gained(batch, log, result.segments - segments, ends, whole=write_filter is None)
     return result
 
 
-def verify_written(batch: PreparedBatch, log: LogTable, files: set[str] | None = None) -> None:
-    """Check that the log holds exactly the batch's planned records in its range.
+def verify_gained(
+    batch: PreparedBatch, log: LogTable, segments: set[str], ends: dict[int, int], whole: bool
+) -> dict[int, int]:
+    """Check new segments against the plan from ``ends`` on; returns the new ends.
 
-    Compares per-partition fingerprints of the plan (taken when the batch was
-    prepared) and of the log's records in ``start <= offset < start +
-    planned``; only if they differ does a join list the mismatches.  With
-    ``files`` only those files are read: the caller knows every other file
-    lies below the batch's starts.
+    Compares per-partition fingerprints of the segments' records with those of
+    as many planned records; only if they differ does a join list the
+    mismatches.  With ``whole`` nothing of the batch may be missing.
     """
-    starts, planned = batch.starts, batch.planned
-    ends = {p: starts[p] + planned[p] for p in starts}
-    lo, hi = offsets_lookup(starts), offsets_lookup(ends)
-    floor = min(starts.values()) if starts else 0
-    source = log.records(batch.topic) if files is None else log.read_files(files)
-    held = (
-        source.where(F.col("topic") == F.lit(batch.topic))
-        .where(F.col("offset") >= F.lit(floor))
-        .where((F.col("offset") >= lo) & (F.col("offset") < hi))
-    )
-    got = collect_fingerprints(held)
-    want = {p: batch.prints.get(p, (0, 0, 0)) for p in starts if planned[p] > 0}
-    if {p: got.get(p, (0, 0, 0)) for p in want} == want and set(got) <= set(want):
-        return
-    raise_on_mismatch(
-        verify_range(batch.plan, log.records(batch.topic), starts, ends),
-        f"batch {batch.batch_id} of {batch.topic} did not verify",
-    )
-    raise DeliveryError(f"batch {batch.batch_id} of {batch.topic} did not verify")
+    gained = log.segment_records(batch.topic, segments) if segments else batch.plan.limit(0)
+    got = collect_fingerprints(gained)
+    last = {p: start + batch.planned[p] for p, start in batch.starts.items()}
+    after = last if whole else {p: end + got.get(p, (0,))[0] for p, end in ends.items()}
+    if ends == batch.starts and after == last:
+        want = batch.prints
+    else:
+        in_range = (F.col("offset") >= offsets_lookup(ends)) & (F.col("offset") < offsets_lookup(after))
+        want = collect_fingerprints(batch.plan.where(in_range))
+    if got != want:
+        what = f"batch {batch.batch_id} of {batch.topic} did not verify"
+        raise_on_mismatch(verify_range(batch.plan, gained, ends, after), what)
+        raise DeliveryError(what)
+    return after
 
 
 def deliver_batch(
@@ -271,20 +223,23 @@ def deliver_batch(
 
 
 def deliver_until_verified(
-    attempt: Callable[[int], BatchResult],
+    attempt: Callable[[int, LogPosition | None], BatchResult],
     max_attempts: int,
     retry_on: tuple[type[BaseException], ...] = (Exception,),
 ) -> BatchResult:
-    """Run ``attempt(0)``, ``attempt(1)``, ... until one returns verified.
+    """Run ``attempt(i, position)`` for i = 0, 1, ... until the log holds the whole batch.
 
     Every attempt must reuse the first attempt's pinned starts, so each one
-    appends only what is still missing; an attempt returns only after its
-    whole batch verified.
+    appends only what is still missing, and returns once what it appended
+    verified.  ``position`` is where the last such attempt left the log.
     """
-    last: BaseException | None = None
+    last, position = None, None
     for i in range(max_attempts):
         try:
-            return attempt(i)
+            result = attempt(i, position)
+            if result.complete:
+                return result
+            position = result.position
         except retry_on as e:
-            last = e
+            last, position = e, None
     raise DeliveryError(f"not verified after {max_attempts} attempts") from last

@@ -1,11 +1,12 @@
 """The log table: a partitioned, append-only log stored as Parquet.
 
-Layout: ``<root>/topic=<topic>/partition=<p>/part-*.parquet`` with columns
-``offset, key, value, timestamp``.  A topic's partitions hold consecutive
-64-bit offsets.  Each append writes at most one file per topic partition, from
-the single task that owns the partition, so a partition always holds a prefix
-of any batch: either the whole batch's run of records or none of it.  That is
-what makes skip-by-offset safe on a retry.
+Layout: ``<root>/topic=<topic>/segment=<id>/partition=<p>/part-*.parquet`` with
+columns ``offset, key, value, timestamp``.  A topic's partitions hold
+consecutive 64-bit offsets.  Each append makes a new segment, so what one
+append wrote can be read without the topic's history.  It writes at most one
+file per topic partition, from the single task that owns the partition, so a
+partition always holds a prefix of any batch: either the whole batch's run of
+records or none of it.  That is what makes skip-by-offset safe on a retry.
 
 Topic metadata (``topic, partitions, cleanup_policy, max_message_bytes``)
 comes with the log as a separate small table, because an empty partition has
@@ -14,14 +15,17 @@ no rows to count.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncelog.sinks.storage import data_file_sizes, has_files, make_dirs
+from oncelog.sinks.storage import has_files, list_folders, make_dirs
 
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 LOG_SCHEMA = (
-    "offset bigint, key string, value string, timestamp timestamp, topic string, partition int"
+    "offset bigint, key string, value string, timestamp timestamp, topic string, segment string, partition int"
 )
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
@@ -37,33 +41,27 @@ class LogTable:
         make_dirs(self.spark, self.root)
         return self
 
-    def records(self, topic: str | None = None) -> DataFrame:
-        """Every record, or those of one topic (pruned to its directories)."""
-        if has_files(self.spark, self.root):
-            df = self.spark.read.schema(LOG_SCHEMA).parquet(self.root).select(*LOG_COLUMNS)
-        else:
-            df = self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
-        if topic is not None:
-            df = df.where(F.col("topic") == F.lit(topic))
-        return df
-
     def topic_dir(self, topic: str) -> str:
         return f"{self.root}/topic={topic}"
 
-    def data_files(self, topic: str) -> dict[str, tuple[int, int]]:
-        """The topic's data files now: ``(size, modification ms)`` (a listing, no data read)."""
-        return data_file_sizes(self.spark, self.topic_dir(topic))
-
-    def read_files(self, files: set[str]) -> DataFrame:
-        """Records of the given data files only, with their topic and partition."""
-        if not files:
-            return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
-        return (
-            self.spark.read.schema(LOG_SCHEMA)
-            .option("basePath", self.root)
-            .parquet(*sorted(files))
-            .select(*LOG_COLUMNS)
-        )
+    def _read(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(LOG_SCHEMA).option("basePath", self.root)
+        return reader.parquet(*paths).select(*LOG_COLUMNS)
+
+    def records(self, topic: str | None = None) -> DataFrame:
+        """Every record, or those of one topic (only its folder is listed)."""
+        path = self.root if topic is None else self.topic_dir(topic)
+        if has_files(self.spark, path):
+            return self._read(path)
+        return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
+
+    def segments(self, topic: str) -> set[str]:
+        """The topic's segments now: one per append, from a listing of one folder."""
+        return {name for name in list_folders(self.spark, self.topic_dir(topic)) if name.startswith("segment=")}
+
+    def segment_records(self, topic: str, segments: Iterable[str]) -> DataFrame:
+        """Records of the given segments only."""
+        return self._read(*[f"{self.topic_dir(topic)}/{name}" for name in sorted(segments)])
 
     def append(self, records: DataFrame) -> None:
         """Append records; the caller has placed partition ``p`` in one task.
@@ -77,6 +75,7 @@ class LogTable:
         ts = F.col("timestamp") if "timestamp" in cols else F.current_timestamp()
         out = records.select(
             F.col("topic").cast("string"),
+            F.lit(uuid.uuid4().hex).alias("segment"),
             F.col("partition").cast("int"),
             F.col("offset").cast("bigint"),
             F.col("key").cast("string"),
@@ -86,7 +85,7 @@ class LogTable:
         (
             out.write.mode("append")
             .option("maxRecordsPerFile", 0)
-            .partitionBy("topic", "partition")
+            .partitionBy("topic", "segment", "partition")
             .parquet(self.root)
         )
 

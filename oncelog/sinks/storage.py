@@ -82,112 +82,12 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _arrow_fs(path: str):
-    """A pyarrow filesystem for ``path`` and the path within it, or ``None``.
-
-    pyarrow reaches local disks and the common object stores directly from
-    the driver, without a Spark job; other stores go through Hadoop's
-    FileSystem over the JVM gateway.
-    """
-    try:
-        from pyarrow import fs as pafs
-
-        if path.startswith("file:"):
-            return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-        if path.startswith("/"):
-            return pafs.LocalFileSystem(), path
-        return pafs.FileSystem.from_uri(path)
-    except Exception:
-        return None
-
-
-def _arrow_name(path: str, inner: str) -> str:
-    """``inner`` (a pyarrow path) in the same form as the ``path`` it came from."""
-    if "://" in path and not path.startswith("file:"):
-        return f"{path.split('://', 1)[0]}://{inner}"
-    return inner
-
-
-def data_file_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
-    """Data files under ``path`` (recursively): ``(size in bytes, modification ms)``."""
-    found = _arrow_fs(path)
-    if found is not None:
-        from pyarrow import fs as pafs
-
-        afs, inner = found
-        if afs.get_file_info(inner).type == pafs.FileType.NotFound:
-            return {}
-        out = {}
-        for f in afs.get_file_info(pafs.FileSelector(inner, recursive=True)):
-            rel = f.path[len(inner):].split("/")
-            if f.type == pafs.FileType.File and not any(seg.startswith(("_", ".")) for seg in rel if seg):
-                out[_arrow_name(path, f.path)] = (int(f.size), int(f.mtime_ns // 1_000_000))
-        return out
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
     fs, jpath = _fs_and_path(spark, path)
-    out: dict[str, tuple[int, int]] = {}
     if not fs.exists(jpath):
-        return out
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if not p.getName().startswith(("_", ".")):
-            out[p.toString()] = (int(st.getLen()), int(st.getModificationTime()))
-    return out
-
-
-def parquet_column_ranges(spark: SparkSession, files: list[str], column: str) -> list[tuple[str, int, int, int]]:
-    """``(file, rows, min, max)`` of an integer column, from Parquet footers only.
-
-    Reads each file's footer (row-group statistics) through the Parquet
-    reader Spark ships with; no data page is read and no job is started.
-    """
-    out = []
-    if files and _arrow_fs(files[0]) is not None:
-        import pyarrow.parquet as pq
-
-        for f in files:
-            afs, inner = _arrow_fs(f)
-            with afs.open_input_file(inner) as fh:
-                meta = pq.ParquetFile(fh).metadata
-            idx = meta.schema.to_arrow_schema().get_field_index(column)
-            rows, lo, hi = 0, None, None
-            for g in range(meta.num_row_groups):
-                rg = meta.row_group(g)
-                rows += rg.num_rows
-                if rg.num_rows == 0:
-                    continue
-                st = rg.column(idx).statistics
-                if st is None or not st.has_min_max:
-                    raise ValueError(f"{f}: no statistics for {column}")
-                lo = st.min if lo is None else min(lo, st.min)
-                hi = st.max if hi is None else max(hi, st.max)
-            out.append((f, rows, lo, hi))
-        return out
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for f in files:
-        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(f), conf)
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
-        try:
-            rows, lo, hi = 0, None, None
-            for block in reader.getFooter().getBlocks():
-                n = int(block.getRowCount())
-                rows += n
-                if n == 0:
-                    continue
-                for chunk in block.getColumns():
-                    if chunk.getPath().toDotString() == column:
-                        stats = chunk.getStatistics()
-                        if stats is None or not stats.hasNonNullValue():
-                            raise ValueError(f"{f}: no statistics for {column}")
-                        b_lo, b_hi = int(stats.genericGetMin()), int(stats.genericGetMax())
-                        lo = b_lo if lo is None else min(lo, b_lo)
-                        hi = b_hi if hi is None else max(hi, b_hi)
-            out.append((f, rows, lo, hi))
-        finally:
-            reader.close()
-    return out
+        return []
+    return [entry.getPath().getName() for entry in fs.listStatus(jpath) if entry.isDirectory()]
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oncelog.operators.delivery import DeliveryError
 from oncelog.operators.placement import encode_rows, keep_smallest_value
-from oncelog.sinks.delivery import BatchResult, LogCursor, advance_cursor, deliver_prepared, prepare_batch
+from oncelog.sinks.delivery import BatchResult, LogPosition, deliver_prepared, prepare_batch
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 
@@ -57,8 +57,8 @@ class ExactlyOnceSink:
         self.write_filter = write_filter
         self.after_write = after_write
         self.results: list[BatchResult] = []
-        # What this run verified of the topic; later batches read only new files.
-        self.cursor: LogCursor | None = None
+        # Where this run's last read or write left the topic.
+        self.position: LogPosition | None = None
 
     def _topics(self, spark: SparkSession) -> DataFrame:
         if self.topics is not None:
@@ -71,17 +71,12 @@ class ExactlyOnceSink:
         The previous batch's stored starts bound every end from below, so the
         scan skips the log's older files.
         """
-        if self.cursor is not None:
-            got = advance_cursor(self.log, self.topic, self.cursor)
-            return {p: got.get(p, 0) for p in range(self.partitions)}
-        previous = self.ledger.read(self.topic, batch_id - 1) if batch_id > 0 else None
-        ends = end_offsets(self.log.records(self.topic), self._topics(spark), self.topic, previous)
-        got = collect_offsets(ends, "end_offset")
-        return {p: got.get(p, 0) for p in range(self.partitions)}
-
-    def _cursor_covers(self, starts: dict[int, int]) -> bool:
-        """The cursor knows these starts: they are its verified ends."""
-        return self.cursor is not None and all(self.cursor.ends.get(p) == o for p, o in starts.items())
+        segments = self.log.segments(self.topic)
+        if self.position is None or self.position.segments != segments:
+            previous = self.ledger.read(self.topic, batch_id - 1) if batch_id > 0 else None
+            ends = end_offsets(self.log.records(self.topic), self._topics(spark), self.topic, previous)
+            self.position = LogPosition(segments, collect_offsets(ends, "end_offset"))
+        return {p: self.position.ends.get(p, 0) for p in range(self.partitions)}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -98,13 +93,12 @@ class ExactlyOnceSink:
             encoded = encode_rows(batch, self.key, self.exclude, defer=True)
         prepared = prepare_batch(encoded, self.topic, batch_id, starts)
         try:
-            cursor = self.cursor if origin == "captured" and self._cursor_covers(starts) else None
-            result = deliver_prepared(prepared, self.log, origin, self.write_filter, cursor)
+            position = self.position if origin == "captured" else None
+            result = deliver_prepared(prepared, self.log, origin, self.write_filter, position)
         finally:
             prepared.release()
-        if self.write_filter is None:
-            if cursor is None:
-                self.cursor = LogCursor.at(self.log, self.topic, result.ends_after)
+        # A retried batch may know fewer partitions than the topic has by now.
+        self.position = result.position if len(starts) == self.partitions else None
         self.results.append(result)
         if self.after_write is not None:
             self.after_write(result)
