@@ -15,7 +15,10 @@ without one and a reachable broker.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -30,7 +33,7 @@ ORDERED_PRODUCER = {
     "retries": 5,
 }
 
-# How many sends may wait for acknowledgement before the task checks them.
+# How many sends may wait for acknowledgement at a time.
 UNCONFIRMED_SENDS = 100
 
 
@@ -43,6 +46,17 @@ def kafka_client():
     return confluent_kafka
 
 
+def broker_ends(topic: str, servers: str, partitions: Iterable[int], **client_options: str) -> dict[int, int]:
+    """The next offset of each partition, as the broker reports it."""
+    ck = kafka_client()
+    consumer = ck.Consumer({"bootstrap.servers": servers, "group.id": "oncelog-end-offsets",
+                            "enable.auto.commit": False, **client_options})
+    try:
+        return {p: consumer.get_watermark_offsets(ck.TopicPartition(topic, p), timeout=60)[1] for p in partitions}
+    finally:
+        consumer.close()
+
+
 @dataclass
 class PartitionSent(WriterCommitMessage):
     partition: int
@@ -63,60 +77,44 @@ class PlannedTopicWriter(DataSourceWriter):
         first = next(rows, None)
         if first is None:
             return PartitionSent(-1, 0, 0)
-        ck = kafka_client()
         partition = int(first["partition"])
-        consumer = ck.Consumer({"bootstrap.servers": self.servers, "group.id": "oncelog-end-offsets",
-                                "enable.auto.commit": False, **self.client_options})
-        try:
-            _, end = consumer.get_watermark_offsets(ck.TopicPartition(self.topic, partition), timeout=60)
-        finally:
-            consumer.close()
-        producer = ck.Producer({"bootstrap.servers": self.servers, **ORDERED_PRODUCER, **self.client_options})
-        acked: dict[int, int] = {}
+        end = broker_ends(self.topic, self.servers, [partition], **self.client_options)[partition]
+        if end < int(first["offset"]):
+            raise DeliveryError(f"{self.topic}/{partition}: the topic ends at {end}, before the batch's start")
+        producer = kafka_client().Producer(
+            {"bootstrap.servers": self.servers, **ORDERED_PRODUCER, **self.client_options}
+        )
+        misplaced: list[str] = []
+
+        def check(planned: int, error, message) -> None:
+            if error is not None:
+                misplaced.append(f"sending {planned} failed: {error}")
+            elif message.offset() != planned:
+                misplaced.append(f"the record planned at {planned} landed at {message.offset()}")
+
         skipped = sent = 0
-        pending: list[int] = []
-
-        def on_delivery(planned):
-            def record(err, msg):
-                if err is not None:
-                    raise DeliveryError(f"{self.topic}/{partition}: send of {planned} failed: {err}")
-                acked[planned] = msg.offset()
-            return record
-
-        def confirm():
-            producer.flush()
-            for planned in reversed(pending):
-                if acked.get(planned) != planned:
-                    raise DeliveryError(
-                        f"{self.topic}/{partition}: record planned at {planned} landed at {acked.get(planned)}"
-                    )
-            pending.clear()
-
-        try:
-            for row in _chain(first, rows):
-                offset = int(row["offset"])
-                if int(row["partition"]) != partition:
-                    raise DeliveryError("a write task received records of two partitions")
-                if offset < end:
-                    skipped += 1
-                    continue
-                producer.produce(self.topic, value=row["value"], key=None, partition=partition,
-                                 on_delivery=on_delivery(offset))
-                pending.append(offset)
-                sent += 1
-                if len(pending) >= UNCONFIRMED_SENDS:
-                    confirm()
-            confirm()
-        finally:
-            producer.flush()
+        for row in chain([first], rows):
+            offset = int(row["offset"])
+            if int(row["partition"]) != partition:
+                raise DeliveryError("a write task received records of two partitions")
+            if offset < end:
+                skipped += 1
+                continue
+            producer.produce(self.topic, value=row["value"], key=None, partition=partition,
+                             on_delivery=partial(check, offset))
+            sent += 1
+            # Acknowledgements are checked as they come in, and none may lag far behind.
+            producer.poll(0)
+            while len(producer) >= UNCONFIRMED_SENDS and not misplaced:
+                producer.poll(1)
+            if misplaced:
+                break
+        producer.flush()
+        if misplaced:
+            raise DeliveryError(f"{self.topic}/{partition}: {misplaced[0]}")
         return PartitionSent(partition, skipped, sent)
 
 
-def _chain(first, rest):
-    yield first
-    yield from rest
-
-
 class PlannedTopicSource(DataSource):
     """``format("oncelog-topic")``: write planned records to a broker topic."""
 

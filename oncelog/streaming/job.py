@@ -22,7 +22,7 @@ from oncelog.sinks.delivery import BatchResult
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 from oncelog.sources.configs import IngestConfig
-from oncelog.streaming.sink import ExactlyOnceSink, appended_since
+from oncelog.streaming.sink import BrokerSink, ExactlyOnceSink, appended_since
 
 # Spark skips files dated this long before the newest one it has seen.  Restored
 # and copied files keep their old dates, so no file may count as too old.
@@ -141,6 +141,22 @@ def run_ingest(
     return run
 
 
+def run_ingest_to_broker(spark: SparkSession, config: IngestConfig, topics: DataFrame) -> None:
+    """:func:`run_ingest` with the topic on the broker at the job's ``bootstrap_servers``."""
+    if not config.checkpoint_dir:
+        raise ValueError(f"config {config.config_id} has no checkpoint_dir")
+    topic, stream = config.target_topic, open_stream(spark, config)
+    sink = BrokerSink(
+        Ledger(spark, config.checkpoint_dir),
+        topic,
+        config.key_column(stream.columns),
+        topic_partition_count(topics, topic),
+        config.bootstrap_servers,
+    )
+    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_location(config))
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
 def appended_by(run: IngestRun, log: LogTable) -> DataFrame:
     """The records a run appended: everything at or past its starting ends."""
     return appended_since(log, run.topic, run.ends_before)

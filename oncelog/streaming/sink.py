@@ -15,13 +15,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncelog.operators.delivery import DeliveryError
-from oncelog.operators.placement import encode_rows, keep_smallest_value
+from oncelog.operators.delivery import DeliveryError, check_resume_point
+from oncelog.operators.placement import encode_rows, keep_smallest_value, plan_encoded
+from oncelog.sinks import kafka
 from oncelog.sinks.delivery import BatchResult, LogPosition, deliver_prepared, prepare_batch
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 
 
+def check_schema(ledger: Ledger, topic: str, batch_id: int, batch: DataFrame) -> None:
+    """Refuse a retried batch whose source schema changed since its first attempt."""
+    if ledger.pin_schema(topic, batch_id, batch.schema.json()) != batch.schema.json():
+        raise DeliveryError(
+            f"batch {batch_id} of {topic} was first planned with another source schema; "
+            "its records would be encoded differently"
+        )
+
+
 class ExactlyOnceSink:
     """``foreachBatch`` target delivering each micro-batch to one topic.
 
@@ -81,12 +91,7 @@ class ExactlyOnceSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         starts, origin = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
-        pinned = self.ledger.pin_schema(self.topic, batch_id, batch.schema.json())
-        if pinned != batch.schema.json():
-            raise DeliveryError(
-                f"batch {batch_id} of {self.topic} was first planned with another source schema; "
-                "its records would be encoded differently"
-            )
+        check_schema(self.ledger, self.topic, batch_id, batch)
         if self.dedup:
             encoded = keep_smallest_value(encode_rows(batch, self.key, self.exclude))
         else:
@@ -104,6 +109,28 @@ class ExactlyOnceSink:
             self.after_write(result)
 
 
+class BrokerSink:
+    """``foreachBatch`` target delivering each micro-batch to a message broker's topic.
+
+    A batch's starts are the broker's end offsets at its first attempt.  If the
+    topic ends before them later on, as after it was recreated, the batch
+    is refused before anything is sent.
+    """
+
+    def __init__(self, ledger: Ledger, topic: str, key: str, partitions: int, servers: str, exclude: tuple[str, ...] = ()):
+        self.ledger, self.topic, self.key, self.partitions = ledger, topic, key, partitions
+        self.servers, self.exclude = servers, exclude
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        starts, _ = self.ledger.pin(
+            self.topic, batch_id, lambda: kafka.broker_ends(self.topic, self.servers, range(self.partitions))
+        )
+        check_schema(self.ledger, self.topic, batch_id, batch)
+        check_resume_point(starts, kafka.broker_ends(self.topic, self.servers, starts))
+        plan = plan_encoded(encode_rows(batch, self.key, self.exclude, defer=True), self.topic, starts)
+        kafka.deliver_to_topic(plan, self.topic, self.servers, len(starts))
+
+
 def appended_since(log: LogTable, topic: str, before: dict[int, int]) -> DataFrame:
     """Records of ``topic`` at or past the given per-partition ends.
 

@@ -14,6 +14,9 @@ import pytest
 
 from oncelog.operators.delivery import DeliveryError
 from oncelog.sinks import kafka
+from oncelog.sources.configs import IngestConfig
+from oncelog.sources.files import append_files
+from oncelog.streaming.job import run_ingest_to_broker
 
 
 def _fake_client(log: dict[int, list[str]], shift: int = 0):
@@ -50,6 +53,14 @@ def _fake_client(log: dict[int, list[str]], shift: int = 0):
             records.append(value)
             self.queue.append((on_delivery, len(records) - 1 + shift))
 
+        def __len__(self):
+            return len(self.queue)
+
+        def poll(self, timeout):
+            # Acknowledges nothing until it is waited for.
+            if timeout:
+                self.flush()
+
         def flush(self):
             for cb, off in self.queue:
                 cb(None, Msg(off))
@@ -86,3 +97,53 @@ def test_speculation_is_refused(spark, monkeypatch):
     monkeypatch.setattr(kafka, "speculation_enabled", lambda s: True)
     with pytest.raises(DeliveryError):
         kafka.deliver_to_topic(plan, "t", "x", 1)
+
+
+def test_task_refuses_a_topic_that_ends_before_the_batch(monkeypatch):
+    log = {0: ["a"]}
+    monkeypatch.setitem(sys.modules, "confluent_kafka", _fake_client(log))
+    writer = kafka.PlannedTopicWriter({"topic": "t", "bootstrap.servers": "x"})
+    with pytest.raises(DeliveryError, match="before the batch's start"):
+        writer.write(iter(_rows(0, 5, ["b"])))
+    assert log == {0: ["a"]}
+
+
+def test_streaming_job_to_a_broker_topic(spark, scratch, monkeypatch):
+    log = {0: ["old"], 1: []}
+    monkeypatch.setitem(sys.modules, "confluent_kafka", _fake_client(log))
+    stop_after: list[int | None] = [2]
+
+    def send(plan, topic, servers, n):
+        """Runs each partition's task in this process, where the stand-in client is."""
+        for p in range(n):
+            rows = [r.asDict() for r in plan.where(f"partition = {p}").orderBy("offset").collect()]
+            kafka.PlannedTopicWriter({"topic": topic, "bootstrap.servers": servers}).write(iter(rows[: stop_after[0]]))
+        if stop_after[0] is not None:
+            raise RuntimeError("stopped part-way")
+
+    monkeypatch.setattr(kafka, "deliver_to_topic", send)
+    config = IngestConfig(
+        config_id=1, name="t", source_format="parquet", options={"path": f"{scratch}/source"},
+        explicit_infer_schema=True, id_column="id", target_topic="t", bootstrap_servers="x",
+        checkpoint_dir=f"{scratch}/checkpoint",
+    )
+    topics = spark.createDataFrame([("t", 2)], "topic string, partitions int")
+    append_files(spark.range(20), config.path, 2)
+    with pytest.raises(Exception, match="stopped part-way"):
+        run_ingest_to_broker(spark, config, topics)
+    assert [len(log[0]), len(log[1])] == [3, 2]
+    stop_after[0] = None
+    run_ingest_to_broker(spark, config, topics)
+    expected = sorted(f'{{"id":{i}}}' for i in range(20))
+    assert sorted(log[0][1:] + log[1]) == expected and log[0][0] == "old"
+    run_ingest_to_broker(spark, config, topics)
+    assert len(log[0]) + len(log[1]) == 21
+    # The topic is recreated after a batch's starts were stored.
+    append_files(spark.range(20, 30), config.path, 1)
+    stop_after[0] = 1
+    with pytest.raises(Exception, match="stopped part-way"):
+        run_ingest_to_broker(spark, config, topics)
+    log[0], log[1], stop_after[0] = [], [], None
+    with pytest.raises(Exception, match="below the pinned start"):
+        run_ingest_to_broker(spark, config, topics)
+    assert log == {0: [], 1: []}
