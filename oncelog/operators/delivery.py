@@ -8,6 +8,8 @@ holds at every planned offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,13 @@ def fingerprints(records: DataFrame) -> DataFrame:
     )
 
 
-def collect_fingerprints(records: DataFrame) -> dict[int, tuple[int, int, int]]:
-    return {r["partition"]: (r["n"], int(r["s1"]), int(r["s2"])) for r in fingerprints(records).collect()}
+def collect_fingerprints(*tables: DataFrame) -> list[dict[int, tuple[int, int, int]]]:
+    """The fingerprints of each table by partition, from one job."""
+    marked = [fingerprints(records).withColumn("i", F.lit(i)) for i, records in enumerate(tables)]
+    found: list[dict[int, tuple[int, int, int]]] = [{} for _ in tables]
+    for r in reduce(DataFrame.unionByName, marked).collect():
+        found[r["i"]][r["partition"]] = (r["n"], int(r["s1"]), int(r["s2"]))
+    return found
 
 
 def check_resume_point(

@@ -20,10 +20,11 @@ from oncelog.operators.delivery import (
     DeliveryError,
     check_resume_point,
     collect_fingerprints,
+    planned_counts,
     skip_delivered,
     verify_range,
 )
-from oncelog.operators.placement import offsets_lookup, plan_encoded
+from oncelog.operators.placement import plan_encoded
 from oncelog.sinks.log_table import RECORD_COLUMNS, LogTable
 
 # How many mismatches a failed verification quotes in its error.
@@ -41,7 +42,7 @@ class BatchResult:
     ends_before: dict[int, int]
     planned: dict[int, int]
     ends_after: dict[int, int] = field(default_factory=dict)
-    segments: set[str] = field(default_factory=set)
+    segments: int = 0
 
     @property
     def appended(self) -> dict[int, int]:
@@ -60,12 +61,12 @@ class BatchResult:
 
 @dataclass
 class LogPosition:
-    """The segments of a topic that were read and verified, and the ends they leave.
+    """The ends of a topic after its first ``segments`` appends.
 
-    It holds as long as the topic has just these segments.
+    They hold until the topic has more.
     """
 
-    segments: set[str]
+    segments: int
     ends: dict[int, int]
 
 
@@ -108,7 +109,6 @@ class PreparedBatch:
     starts: dict[int, int]
     plan: DataFrame
     planned: dict[int, int]
-    prints: dict[int, tuple[int, int, int]]
 
     def release(self) -> None:
         self.plan.unpersist()
@@ -126,9 +126,8 @@ def prepare_plan(plan: DataFrame, topic: str, batch_id: int, starts: dict[int, i
     from the batch, which replays identically.
     """
     plan = plan.persist(StorageLevel.MEMORY_AND_DISK)
-    prints = collect_fingerprints(plan)
-    planned = {p: prints.get(p, (0, 0, 0))[0] for p in starts}
-    return PreparedBatch(topic, batch_id, dict(starts), plan, planned, prints)
+    counts = planned_counts(plan)
+    return PreparedBatch(topic, batch_id, dict(starts), plan, {p: counts.get(p, 0) for p in starts})
 
 
 def deliver_prepared(
@@ -143,14 +142,14 @@ def deliver_prepared(
     Reads the log's current ends, refuses a log that cannot be continued,
     checks that what it is about to skip really is the plan's records,
     appends the missing suffix with one writer per partition and verifies
-    what the topic gained.  ``write_filter`` narrows the append, as a task
-    dying part-way would.
+    what the topic gained.  ``write_filter`` cuts the append to a prefix of each
+    partition, as a task dying part-way would.
 
     With the ``position`` an earlier attempt or batch left, the topic's ends
     are read only if someone else has appended since.
     """
     topic, starts, planned, plan = batch.topic, batch.starts, batch.planned, batch.plan
-    segments = log.segments(topic)
+    segments = log.segment_count(topic)
     if position is not None and position.segments == segments:
         ends = {p: position.ends.get(p, 0) for p in starts}
         check_resume_point(starts, ends, planned)
@@ -168,35 +167,31 @@ def deliver_prepared(
     missing = skip_delivered(plan, ends)
     if write_filter is not None:
         missing = write_filter(missing)
-    log.append(missing.select(*RECORD_COLUMNS))
-    result.segments = log.segments(topic)
-    result.ends_after = verify_gained(batch, log, result.segments - segments, ends, whole=write_filter is None)
+    segment = log.append(missing.select(*RECORD_COLUMNS))
+    result.segments = log.segment_count(topic)
+    if result.segments > segments + 1:
+        raise DeliveryError(f"another writer appended to {topic} during batch {batch.batch_id}")
+    # An append without records leaves no segment.
+    gained = log.segment_records(topic, segment) if result.segments > segments else plan.limit(0)
+    result.ends_after = verify_gained(batch, gained, missing, ends)
     return result
 
 
 def verify_gained(
-    batch: PreparedBatch, log: LogTable, segments: set[str], ends: dict[int, int], whole: bool
+    batch: PreparedBatch, gained: DataFrame, expected: DataFrame, ends: dict[int, int]
 ) -> dict[int, int]:
-    """Check new segments against the plan from ``ends`` on; returns the new ends.
+    """Check that the topic gained just the expected records; returns its new ends.
 
-    Compares per-partition fingerprints of the segments' records with those of
-    as many planned records; only if they differ does a join list the
-    mismatches.  With ``whole`` nothing of the batch may be missing.
+    Compares per-partition fingerprints of both; only if they differ does a
+    join list the mismatches.
     """
-    gained = log.segment_records(batch.topic, segments) if segments else batch.plan.limit(0)
-    got = collect_fingerprints(gained)
-    last = {p: start + batch.planned[p] for p, start in batch.starts.items()}
-    after = last if whole else {p: end + got.get(p, (0,))[0] for p, end in ends.items()}
-    if ends == batch.starts and after == last:
-        want = batch.prints
-    else:
-        in_range = (F.col("offset") >= offsets_lookup(ends)) & (F.col("offset") < offsets_lookup(after))
-        want = collect_fingerprints(batch.plan.where(in_range))
+    got, want = collect_fingerprints(gained, expected)
     if got != want:
         what = f"batch {batch.batch_id} of {batch.topic} did not verify"
-        raise_on_mismatch(verify_range(batch.plan, gained, ends, after), what)
+        last = {p: end + want.get(p, (0,))[0] for p, end in ends.items()}
+        raise_on_mismatch(verify_range(batch.plan, gained, ends, last), what)
         raise DeliveryError(what)
-    return after
+    return {p: end + got.get(p, (0,))[0] for p, end in ends.items()}
 
 
 def deliver_batch(

@@ -16,12 +16,11 @@ no rows to count.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncelog.sinks.storage import has_files, list_folders, make_dirs
+from oncelog.sinks.storage import count_entries, has_files, make_dirs
 
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 LOG_SCHEMA = (
@@ -55,27 +54,28 @@ class LogTable:
             return self._read(path)
         return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
 
-    def segments(self, topic: str) -> set[str]:
-        """The topic's segments now: one per append, from a listing of one folder."""
-        return {name for name in list_folders(self.spark, self.topic_dir(topic)) if name.startswith("segment=")}
+    def segment_count(self, topic: str) -> int:
+        """How many appends the topic has had, from a listing of one folder."""
+        return count_entries(self.spark, self.topic_dir(topic))
 
-    def segment_records(self, topic: str, segments: Iterable[str]) -> DataFrame:
-        """Records of the given segments only."""
-        return self._read(*[f"{self.topic_dir(topic)}/{name}" for name in sorted(segments)])
+    def segment_records(self, topic: str, segment: str) -> DataFrame:
+        """The topic's records that one append wrote."""
+        return self._read(f"{self.topic_dir(topic)}/segment={segment}")
 
-    def append(self, records: DataFrame) -> None:
-        """Append records; the caller has placed partition ``p`` in one task.
+    def append(self, records: DataFrame) -> str:
+        """Append records as a new segment and return its id; the caller has placed partition ``p`` in one task.
 
         Rows are written in ``(topic, partition, offset)`` order, one file per
         topic partition present in the batch.  Partitions with no records get
         no file.  ``maxRecordsPerFile`` is left unset on purpose: splitting a
         partition's run over several files could leave a hole after a crash.
         """
+        segment = uuid.uuid4().hex
         cols = records.columns
         ts = F.col("timestamp") if "timestamp" in cols else F.current_timestamp()
         out = records.select(
             F.col("topic").cast("string"),
-            F.lit(uuid.uuid4().hex).alias("segment"),
+            F.lit(segment).alias("segment"),
             F.col("partition").cast("int"),
             F.col("offset").cast("bigint"),
             F.col("key").cast("string"),
@@ -88,6 +88,7 @@ class LogTable:
             .partitionBy("topic", "segment", "partition")
             .parquet(self.root)
         )
+        return segment
 
 
 def topic_partitions(topics: DataFrame, topic: str | None = None) -> DataFrame:

@@ -82,12 +82,10 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path``; none if it doesn't exist."""
+def count_entries(spark: SparkSession, path: str) -> int:
+    """How many files and folders lie directly under ``path``; 0 if it doesn't exist."""
     fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [entry.getPath().getName() for entry in fs.listStatus(jpath) if entry.isDirectory()]
+    return len(fs.listStatus(jpath)) if fs.exists(jpath) else 0
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:

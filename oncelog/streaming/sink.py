@@ -81,7 +81,7 @@ class ExactlyOnceSink:
         The previous batch's stored starts bound every end from below, so the
         scan skips the log's older files.
         """
-        segments = self.log.segments(self.topic)
+        segments = self.log.segment_count(self.topic)
         if self.position is None or self.position.segments != segments:
             previous = self.ledger.read(self.topic, batch_id - 1) if batch_id > 0 else None
             ends = end_offsets(self.log.records(self.topic), self._topics(spark), self.topic, previous)
