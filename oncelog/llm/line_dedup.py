@@ -2,7 +2,9 @@
 
 A line is boilerplate on a site when more than a given share of the site's
 pages contain it.  Pages with the same text count as one page, so the lines of
-a page that was copied many times are not taken for boilerplate.
+a page that was copied many times are not taken for boilerplate.  A line of a
+single page never is boilerplate, and one of two pages only if the site has no
+other pages: they may be a page and its edited copy.
 """
 
 from __future__ import annotations
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 
 from oncelog.sources.tables import read_table
 
-#: Share of a site's pages above which a line is boilerplate, and the pages it must be on at least.
-BOILERPLATE_RATIO = 0.1
-LEAST_PAGES = 5
+#: Share of a site's pages above which a line is boilerplate.  Menus and notices may belong to one
+#: section of a site only, which is a few per cent of its pages; an article's own lines are on one page.
+BOILERPLATE_RATIO = 0.03
+#: Pages that the line must be on at least; on a site with fewer pages, all of them.
+LEAST_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -36,7 +40,9 @@ def boilerplate_lines(
     lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").select("site", "page", _line_key(F.col("line")).alias("line"))
     totals = own.groupBy("site").agg(F.count_distinct("page").alias("total"))
     counts = lines.groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
-    common = counts.where(F.col("pages") >= least_pages).join(totals, "site").where(F.col("pages") > ratio * F.col("total"))
+    # Most lines are on one page and go before the join.
+    common = counts.where("pages > 1").join(totals, "site").where(F.col("pages") > ratio * F.col("total"))
+    common = common.where(F.col("pages") >= F.least(F.lit(least_pages), "total"))
     return common.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
 
 

@@ -34,6 +34,18 @@ def test_lines_above_the_ratio_go(spark):
     assert found[1]["site"] == "mine"
 
 
+def test_lines_of_a_section_go_from_every_site(spark):
+    # Made-up sites; the notice is on one page in twenty of each, the menu on all pages of the small ones.
+    rows = [(f"s{n}", f"own {n} {i}\n" + ("notice" if i % 20 == 0 else "more")) for n in (100, 400, 1000) for i in range(n)]
+    rows += [(f"s{n}", f"menu\nown {n} {i}") for n in (1, 2, 3, 4) for i in range(n)]
+    rows += [("s100", f"edited page\nversion {i}") for i in range(2)]
+    pages = spark.createDataFrame(rows, "source string, text string")
+    found = {tuple(r) for r in line_dedup.drop_boilerplate(pages).select("source", "text").collect()}
+    gone = {"notice", "more", "menu"}
+    expected = {(s, "\n".join(x for x in t.split("\n") if s == "s1" or x not in gone)) for s, t in rows}
+    assert found == expected
+
+
 def test_all_documents(spark, data_dir):
     folder = f"{data_dir}/odd"
     rows = spark.read.parquet(f"{folder}/documents.parquet").collect()
