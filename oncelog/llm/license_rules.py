@@ -1,8 +1,10 @@
 """Signatures of licences: what a notice, name, tag or address of each one looks like.
 
 A line holds a kind, a keyword and a regular expression.  The keyword, in lower
-case, is part of every text that the expression matches.  Case is ignored, and
-a space stands for any white space and comment marks between two words.
+case, is part of every text that the expression matches, so it is a single word
+or a part of one, and alternatives without a common word have lines of their own.
+Case is ignored, and a space stands for any white space and comment marks
+between two words.
 
 Kinds, from the strongest evidence to the weakest:
 
@@ -24,14 +26,15 @@ _GRANT = r"(?:licen[sc]ed|released|distributed|available|published|provided) und
 SIGNATURES = {
     "mit": r"""
         notice mit {GRANT}mit licen[sc]e
-        notice mit {GRANT}expat licen[sc]e|{GRANT}mit\b
+        notice expat {GRANT}expat licen[sc]e
+        notice mit {GRANT}mit\b
         tag mit SPDX-License-Identifier: MIT\b
         name mit \bMIT licen[sc]e\b
         name mit \bMIT/X11\b
         link mit opensource\.org/licenses?/mit\b
         link mit choosealicense\.com/licenses/mit\b
         hint permission Permission is hereby granted, free of charge, to any person obtaining a copy
-        hint the\x20software THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
+        hint warranty THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
     "mit-0": r"""
         tag mit-0 SPDX-License-Identifier: MIT-0\b
         name mit \bMIT No Attribution\b
@@ -83,27 +86,27 @@ SIGNATURES = {
         hint permission Permission to use, copy, modify, and(?:/or)? distribute this software for any purpose""",
     "gpl-1": r"""
         tag gpl SPDX-License-Identifier: GPL-1\.0(?:-only|-or-later|\+)?
-        name general\x20public \bGNU General Public Licen[sc]e,? version 1\b
+        name general \bGNU General Public Licen[sc]e,? version 1\b
         hint gpl \bGPL-?v1\b""",
     "gpl-2": r"""
-        notice general\x20public {GRANT}GNU General Public Licen[sc]e,? (?:version |v)2\b
-        notice general\x20public GNU General Public License as published by the Free Software Foundation; (?:either )?version 2\b
+        notice general {GRANT}GNU General Public Licen[sc]e,? (?:version |v)2\b
+        notice general GNU General Public License as published by the Free Software Foundation; (?:either )?version 2\b
         tag gpl SPDX-License-Identifier: GPL-2\.0(?:-only|-or-later|\+)?
-        name general\x20public \bGeneral Public Licen[sc]e,? (?:version |v)2\b
+        name general \bGeneral Public Licen[sc]e,? (?:version |v)2\b
         link gpl gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0\b
         link gpl opensource\.org/licenses?/gpl-2\.0\b
         hint gpl \bGPL ?-?v?2(?:\.0)?\b""",
     "gpl-3": r"""
-        notice general\x20public {GRANT}GNU General Public Licen[sc]e,? (?:version |v)3\b
-        notice general\x20public GNU General Public License as published by the Free Software Foundation, (?:either )?version 3\b
+        notice general {GRANT}GNU General Public Licen[sc]e,? (?:version |v)3\b
+        notice general GNU General Public License as published by the Free Software Foundation, (?:either )?version 3\b
         tag gpl SPDX-License-Identifier: GPL-3\.0(?:-only|-or-later|\+)?
-        name general\x20public \bGeneral Public Licen[sc]e,? (?:version |v)3\b
+        name general \bGeneral Public Licen[sc]e,? (?:version |v)3\b
         link gpl gnu\.org/licenses/gpl-3\.0\b
         link gpl opensource\.org/licenses?/gpl-3\.0\b
         hint gpl \bGPL ?-?v?3(?:\.0)?\b""",
     "gpl": r"""
-        notice general\x20public {GRANT}GNU General Public Licen[sc]e\b
-        name general\x20public \bGNU General Public Licen[sc]e\b
+        notice general {GRANT}GNU General Public Licen[sc]e\b
+        name general \bGNU General Public Licen[sc]e\b
         link gpl gnu\.org/(?:copyleft|licenses)/gpl\b
         hint gpl \bGNU GPL\b""",
     "lgpl-2.1": r"""
@@ -174,10 +177,10 @@ SIGNATURES = {
         notice unlicense {GRANT}Unlicense\b
         tag unlicense SPDX-License-Identifier: Unlicense\b
         link unlicense \bunlicense\.org\b
-        hint public\x20domain This is free and unencumbered software released into the public domain""",
+        hint unencumbered This is free and unencumbered software released into the public domain""",
     "public-domain": r"""
-        notice public\x20domain \b(?:released|dedicated|placed) (?:in|in?to) the public domain\b
-        name public\x20domain \bpublic domain (?:work|dedication|mark)\b""",
+        notice domain \b(?:released|dedicated|placed) (?:in|in?to) the public domain\b
+        name domain \bpublic domain (?:work|dedication|mark)\b""",
     "cc0": r"""
         notice cc0 {GRANT}CC0\b
         tag cc0 SPDX-License-Identifier: CC0-1\.0\b
@@ -187,52 +190,52 @@ SIGNATURES = {
     "cc-by": r"""
         notice cc {GRANT}CC[- ]BY(?: [1-4]\.0)?(?![- ](?:NC|SA|ND))\b
         tag cc-by SPDX-License-Identifier: CC-BY-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution(?: [1-4]\.0)?(?: International)? Licen[sc]e\b
+        name commons \bCreative Commons Attribution(?: [1-4]\.0)?(?: International)? Licen[sc]e\b
         link creativecommons creativecommons\.org/licenses/by/[1-4]\.[05]\b
         hint cc-by \bCC-BY(?![- ](?:NC|SA|ND))\b""",
     "cc-by-sa": r"""
         notice cc {GRANT}CC[- ]BY[- ]SA\b
         tag cc-by-sa SPDX-License-Identifier: CC-BY-SA-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution[- ]Share ?-?Alike\b
+        name commons \bCreative Commons Attribution[- ]Share ?-?Alike\b
         link creativecommons creativecommons\.org/licenses/by-sa/[1-4]\.[05]\b
         hint cc \bCC[- ]BY[- ]SA\b""",
     "cc-by-nd": r"""
         notice cc {GRANT}CC[- ]BY[- ]ND\b
         tag cc-by-nd SPDX-License-Identifier: CC-BY-ND-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution[- ]No ?-?Deriv(?:ative)?s\b
+        name commons \bCreative Commons Attribution[- ]No ?-?Deriv(?:ative)?s\b
         link creativecommons creativecommons\.org/licenses/by-nd/[1-4]\.[05]\b
         hint cc \bCC[- ]BY[- ]ND\b""",
     "cc-by-nc": r"""
         notice cc {GRANT}CC[- ]BY[- ]NC(?![- ](?:SA|ND))\b
         tag cc-by-nc SPDX-License-Identifier: CC-BY-NC-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution[- ]Non ?-?Commercial(?![- ](?:Share|No))\b
+        name commons \bCreative Commons Attribution[- ]Non ?-?Commercial(?![- ](?:Share|No))\b
         link creativecommons creativecommons\.org/licenses/by-nc/[1-4]\.[05]\b
         hint cc \bCC[- ]BY[- ]NC(?![- ](?:SA|ND))\b""",
     "cc-by-nc-sa": r"""
         notice cc {GRANT}CC[- ]BY[- ]NC[- ]SA\b
         tag cc-by-nc-sa SPDX-License-Identifier: CC-BY-NC-SA-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution[- ]Non ?-?Commercial[- ]Share ?-?Alike\b
+        name commons \bCreative Commons Attribution[- ]Non ?-?Commercial[- ]Share ?-?Alike\b
         link creativecommons creativecommons\.org/licenses/by-nc-sa/[1-4]\.[05]\b
         hint cc \bCC[- ]BY[- ]NC[- ]SA\b""",
     "cc-by-nc-nd": r"""
         notice cc {GRANT}CC[- ]BY[- ]NC[- ]ND\b
         tag cc-by-nc-nd SPDX-License-Identifier: CC-BY-NC-ND-[1-4]\.[05]\b
-        name creative\x20commons \bCreative Commons Attribution[- ]Non ?-?Commercial[- ]No ?-?Deriv(?:ative)?s\b
+        name commons \bCreative Commons Attribution[- ]Non ?-?Commercial[- ]No ?-?Deriv(?:ative)?s\b
         link creativecommons creativecommons\.org/licenses/by-nc-nd/[1-4]\.[05]\b
         hint cc \bCC[- ]BY[- ]NC[- ]ND\b""",
     "odbl": r"""
-        notice open\x20d {GRANT}Open (?:Data Commons Open )?Database Licen[sc]e
+        notice database {GRANT}Open (?:Data Commons Open )?Database Licen[sc]e
         tag odbl SPDX-License-Identifier: ODbL-1\.0\b
-        name open\x20database \bOpen Database Licen[sc]e\b
+        name database \bOpen Database Licen[sc]e\b
         link opendatacommons opendatacommons\.org/licenses/odbl\b
         hint odbl \bODbL\b""",
     "odc-by": r"""
         tag odc-by SPDX-License-Identifier: ODC-By-1\.0\b
-        name open\x20data \bOpen Data Commons Attribution Licen[sc]e\b
+        name commons \bOpen Data Commons Attribution Licen[sc]e\b
         link opendatacommons opendatacommons\.org/licenses/by\b""",
     "pddl": r"""
         tag pddl SPDX-License-Identifier: PDDL-1\.0\b
-        name public\x20domain \bPublic Domain Dedication and Licen[sc]e\b
+        name domain \bPublic Domain Dedication and Licen[sc]e\b
         link opendatacommons opendatacommons\.org/licenses/pddl\b""",
     "artistic-2": r"""
         notice artistic {GRANT}Artistic Licen[sc]e,? (?:version )?2(?:\.0)?\b
@@ -250,9 +253,9 @@ SIGNATURES = {
         tag busl SPDX-License-Identifier: BUSL-1\.1\b
         name business \bBusiness Source Licen[sc]e\b""",
     "sspl": r"""
-        notice server\x20side {GRANT}Server Side Public Licen[sc]e
+        notice server {GRANT}Server Side Public Licen[sc]e
         tag sspl SPDX-License-Identifier: SSPL-1\.0\b
-        name server\x20side \bServer Side Public Licen[sc]e\b
+        name server \bServer Side Public Licen[sc]e\b
         hint sspl \bSSPL\b""",
     "zlib": r"""
         notice zlib {GRANT}zlib licen[sc]e
@@ -265,8 +268,10 @@ SIGNATURES = {
         hint wtfpl \bWTFPL\b""",
     "python-2": r"""
         notice python {GRANT}Python Software Foundation Licen[sc]e
-        tag p SPDX-License-Identifier: (?:PSF|Python)-2\.0\b
-        name python \b(?:PSF|Python Software Foundation) Licen[sc]e(?= .{0,20}python)?
+        tag psf SPDX-License-Identifier: PSF-2\.0\b
+        tag python SPDX-License-Identifier: Python-2\.0\b
+        name psf \bPSF Licen[sc]e
+        name python \bPython Software Foundation Licen[sc]e
         link python python\.org/psf/license\b""",
     "ofl": r"""
         notice font {GRANT}SIL Open Font Licen[sc]e
@@ -284,17 +289,17 @@ SIGNATURES = {
     "openrail": r"""
         notice rail {GRANT}(?:Creative ML |BigScience |BigCode )?Open ?RAIL(?:\+?\+?-?[MDS]+)?\b
         name openrail \bOpenRAIL(?:\+?\+?-?[MDS]+)?\b
-        link license huggingface\.co/spaces/[^ ]{1,40}/license\b""",
+        link license huggingface\.co/spaces/[^\s]{1,40}/license\b""",
     "all-rights-reserved": r"""
-        notice rights\x20reserved \bAll rights reserved\b
-        name tous\x20droits \bTous droits r.serv.s\b
+        notice reserved \bAll rights reserved\b
+        name droits \bTous droits r.serv.s\b
         name derechos \bTodos los derechos reservados\b
-        name alle\x20rechte \bAlle Rechte vorbehalten\b""",
+        name vorbehalten \bAlle Rechte vorbehalten\b""",
     "proprietary": r"""
         notice proprietary \bproprietary and confidential\b
         notice unauthori \bUnauthori[sz]ed copying of this file\b
         notice permission \bmay not be (?:reproduced|copied|distributed) without (?:prior )?(?:written )?permission\b
-        name end\x20user \bEnd[- ]User Licen[sc]e Agreement\b""",
+        name agreement \bEnd[- ]User Licen[sc]e Agreement\b""",
 }
 
 # Comment marks and line breaks that may stand between two words of a notice.
@@ -317,7 +322,7 @@ def signatures() -> list[Signature]:
     for label, lines in SIGNATURES.items():
         for line in lines.strip().split("\n"):
             kind, keyword, pattern = line.strip().split(" ", 2)
-            pattern = pattern.replace("{GRANT}", _GRANT).replace(" ?", r"\s?").replace(" ", _GAP)
-            found.append((kind, label, keyword.replace(r"\x20", " "), f"(?is){pattern}"))
+            pattern = pattern.replace("{GRANT}", _GRANT).replace("[- ]", "(?:-| )").replace(" ?", r"\s?").replace(" ", _GAP)
+            found.append((kind, label, keyword, f"(?is){pattern}"))
     found.sort(key=lambda own: -KINDS[own[0]])
     return [Signature(rank, label, kind, keyword, pattern) for rank, (kind, label, keyword, pattern) in enumerate(found)]

@@ -1,7 +1,9 @@
 """Licence phrases against a plain word scan, and signatures on made-up notices."""
 
 import re
+from re import _parser as parser
 
+import pytest
 from pyspark.sql import functions as F
 
 from oncelog.llm import license_rules, license_scan
@@ -56,6 +58,62 @@ def test_containment_depends_on_the_kind_of_evidence(spark):
     ]
 
 
+def examples(parsed) -> list[str]:
+    """Texts that an expression matches: one for each alternative, with and without optional parts."""
+    found = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            own = [chr(value)]
+        elif name == "IN":
+            # The single characters of a class, else the first of a range; "x" for what is no white space.
+            own = [chr(c) for one, c in value if str(one) == "LITERAL"]
+            own = own or [chr(c[0]) for one, c in value if str(one) == "RANGE"] or ["x"]
+        elif name == "ANY":
+            own = [","]
+        elif name == "BRANCH":
+            own = [text for branch in value[1] for text in examples(branch)]
+        elif name == "SUBPATTERN":
+            own = examples(value[3])
+        elif name in ("MAX_REPEAT", "POSSESSIVE_REPEAT"):
+            least, _, repeated = value
+            # A gap between words is a line break and a comment mark.
+            once = ["\n * "] if name == "POSSESSIVE_REPEAT" else examples(repeated)
+            own = [text * max(least, 1) for text in once] + [""] * (least == 0)
+        else:
+            own = [""]  # edges of words and what must not follow
+        # Every part's own texts occur, but not all combinations of them.
+        found = [found[i % len(found)] + own[i % len(own)] for i in range(max(len(found), len(own)))]
+    return found
+
+
+def test_every_signature_finds_its_texts_across_lines(spark):
+    rules = license_rules.signatures()
+    rows = [(r.rank, r.pattern, f"{text} ") for r in rules for text in examples(parser.parse(r.pattern))]
+    rows = [row for row in rows if re.search(row[1], row[2])]
+    assert {row[0] for row in rows} == {r.rank for r in rules}
+    assert [(rules[row[0]].keyword, row[2]) for row in rows if rules[row[0]].keyword not in row[2].lower()] == []
+    texts = spark.createDataFrame([(row[2],) for row in rows], "text string")
+    found = license_scan.detect_licenses(texts).select("text_key").distinct()
+    assert texts.join(found, F.xxhash64("text") == found["text_key"], "left_anti").collect() == []
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("under the GNU General\n * Public License", "gpl"),
+        ("released under the Expat License", "mit"),
+        ("PSF License", "python-2"),
+        ("End-User License Agreement", "proprietary"),
+        ("All rights\n# reserved", "all-rights-reserved"),
+        ("Creative\nCommons Attribution 4.0 License", "cc-by"),
+    ],
+)
+def test_wrapped_and_rare_names(spark, text, labels):
+    found = license_scan.scan_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [r["labels"] for r in found.collect()] == [labels]
+
+
 def test_signatures_are_usable(spark):
     rules = license_rules.signatures()
     assert len(rules) > 200
