@@ -37,8 +37,12 @@ SAMPLE_TEXTS = 200
 LANDMARK_TEXTS = 50
 RIDGE = 1e-2
 
-#: Score below which a text counts as being in none of the languages.
-LEAST_SCORE = 0.25
+#: Score below which a text counts as being in none of the languages.  N-grams that the model doesn't
+#: know weigh nothing, so a text of such n-grams scores about 0.5; of labelled documents that the model
+#: wasn't fitted on, 99 in 100 score more than this.
+LEAST_SCORE = 0.55
+#: Bytes that a text needs for its score to count against it; two or three short words say too little.
+LEAST_BYTES = 16
 
 #: Texts scored by one matrix product, and characters of a text hashed at once.
 BATCH_TEXTS = 128
@@ -143,10 +147,14 @@ def language(text: Column, model: Model) -> Column:
 def keep_identified(documents: DataFrame, model: Model | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents in some language, by a model fitted on their own labels if none is given.
 
-    Those without letters go, and those that every language clearly disowns.
+    Those without letters go, and those that no language claims, unless they
+    are too short to tell.
     """
     found = language(F.col("text"), model or fit(documents))
-    return documents.where(found["score"] >= least_score)
+    # One call of the model gives both fields.
+    short = F.octet_length("text") < LEAST_BYTES
+    least = F.when(short, F.lit(0.0)).otherwise(F.lit(least_score))
+    return documents.where((found["score"] >= least) & (found["lang"] != UNKNOWN))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oncelog.llm import language_id
 
@@ -48,6 +49,26 @@ def test_kept_documents(labelled):
     assert gone == {120, 121, 123}
 
 
+# Made-up texts in languages without labels, and one in none.
+FOREIGN = [
+    "我们昨天去了市场买了很多水果和蔬菜然后回家做饭",
+    "Мы вчера ходили на рынок и купили много овощей, а потом вернулись домой",
+    "Kävimme eilen torilla ostamassa paljon hedelmiä ja palasimme sitten kotiin",
+    "xqzv kjwpt bvcxz qwrtp zzkl mnbvq pltk wqxz",
+]
+
+
+def test_only_texts_in_labelled_languages_stay(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    held_out = documents.where("doc_id % 3 = 1")
+    model = language_id.fit(documents.where("doc_id % 3 != 1"))
+    assert language_id.keep_identified(held_out, model).count() >= 0.99 * held_out.count()
+    foreign = spark.createDataFrame([(i, t, None) for i, t in enumerate(FOREIGN)], documents.schema)
+    assert language_id.keep_identified(foreign, model).collect() == []
+    # Also with a model of the collection that they are in.
+    assert language_id.keep_identified(documents.union(foreign)).where(F.col("text").isin(FOREIGN)).count() == 0
+
+
 def test_ngrams_do_not_depend_on_chunks(monkeypatch):
     text = " ".join(sentences("de", 20))
     whole = set(language_id.ngrams(text).tolist())
