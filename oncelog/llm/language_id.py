@@ -50,10 +50,21 @@ CHUNK_CHARS = 1 << 20
 
 
 class Model(NamedTuple):
-    """Languages and the weight of every n-gram feature for each of them."""
+    """Languages and the weight of every n-gram feature for each of them.
+
+    Weights are whole numbers times ``unit``, so that sums of them are exact and
+    a text's score doesn't depend on the texts that it is scored with.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    unit: float
+
+
+def whole_weights(languages: list[str], weights: np.ndarray) -> Model:
+    """A model with the weights rounded to whole numbers of 37 bits."""
+    unit = float(np.abs(weights).max(initial=0)) / (1 << 37) or 1.0
+    return Model(languages, np.rint(weights / unit), unit)
 
 
 @lru_cache(maxsize=1)
@@ -104,7 +115,7 @@ def fit(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, landmark_texts:
     rows = sorted((r["lang"], r["rank"], r["features"]) for r in sample.collect())
     languages = sorted({lang for lang, _, _ in rows})
     if not languages:
-        return Model([], np.zeros((FEATURES, 0), np.float32))
+        return whole_weights([], np.zeros((FEATURES, 0)))
     texts = presence([np.array(features) for _, _, features in rows])
     landmarks = texts[[rank <= landmark_texts for _, rank, _ in rows]]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
@@ -113,7 +124,7 @@ def fit(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, landmark_texts:
     mapped = (texts @ landmarks.T) @ root
     wanted = np.array([[1.0 if lang == own else -1.0 for lang in languages] for own, _, _ in rows])
     ridge = np.linalg.solve(mapped.T @ mapped + RIDGE * np.eye(mapped.shape[1]), mapped.T @ wanted)
-    return Model(languages, (landmarks.T @ (root @ ridge)).astype(np.float32))
+    return whole_weights(languages, landmarks.T @ (root @ ridge))
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -135,7 +146,11 @@ def language(text: Column, model: Model) -> Column:
         for at in range(0, len(texts) if model.languages else 0, BATCH_TEXTS):
             found = {k: f for k, t in enumerate(texts[at : at + BATCH_TEXTS], at) if (f := ngrams(t.as_py())) is not None}
             if found:
-                values = presence(list(found.values())) @ model.weights
+                present = np.zeros((len(found), FEATURES))
+                for row, features in zip(present, found.values()):
+                    row[features] = 1
+                lengths = np.sqrt(np.count_nonzero(present, axis=1, keepdims=True))
+                values = present @ model.weights * model.unit / lengths
                 best = values.argmax(axis=1)
                 languages[list(found)] = np.array(model.languages, object)[best]
                 scores[list(found)] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from oncelog.sources.tables import read_table
 
 WINDOW_BYTES = 96
-LEVEL = 9
+LEVEL = 11
 #: Sizes of the trained dictionaries.
 ORDINARY_BYTES = 32768
 TOXIC_BYTES = 768
@@ -153,6 +153,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     lengths = documents.select("doc_id", F.length("text").alias("chars")).where(F.col("chars") <= SAMPLE_CHARS)
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     ranked = known.join(lengths.select("doc_id"), "doc_id", "left_semi").withColumn("rank", F.row_number().over(order))
+    # A plain limit on the rank lets every task drop the rest before the shuffle.
+    ranked = ranked.where(F.col("rank") <= max(SAMPLE_TOXIC, SAMPLE_ORDINARY))
     most = F.when(F.col("toxic") == 1, SAMPLE_TOXIC).otherwise(SAMPLE_ORDINARY)
     # As many short rows as the sample has documents.
     chosen = F.broadcast(ranked.where(F.col("rank") <= most).select("doc_id", "toxic"))
