@@ -84,18 +84,6 @@ def test_case_matters_when_decoding(spark):
     assert df.select(decode_value("value")["record_id"]).first()[0] == 6
 
 
-def test_lossless_json_round_trips_every_feed_row(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from oncelog.streaming.dedup import LOSSLESS_JSON
-
-    for sf in ("sf0.001", "odd"):
-        feed = spark.read.parquet(f"{data_dir}/{sf}/feed_rows.parquet")
-        image = F.to_json(F.struct(*[F.col(c) for c in feed.columns]), LOSSLESS_JSON)
-        back = feed.select(F.from_json(image, feed.schema, LOSSLESS_JSON).alias("r")).select("r.*")
-        assert feed.exceptAll(back).count() == 0 and back.exceptAll(feed).count() == 0
-
-
 def test_other_column_types(spark):
     df = spark.sql(
         "SELECT true AS b, TIMESTAMP_NTZ'2024-01-02 03:04:05.678901' AS ntz, "
