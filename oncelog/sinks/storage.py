@@ -123,3 +123,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest number of the complete ``batch=<number>`` folders under ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    folders = [status.getPath() for status in fs.listStatus(jpath)]
+    jvm = spark.sparkContext._jvm
+    complete = [f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return max((int(name.removeprefix("batch=")) for name in complete if name.startswith("batch=")), default=None)
