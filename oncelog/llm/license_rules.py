@@ -25,19 +25,19 @@ _GRANT = r"(?:licen[sc]ed|released|distributed|available|published|provided) und
 
 SIGNATURES = {
     "mit": r"""
-        notice mit {GRANT}mit licen[sc]e
+        notice licen {GRANT}mit licen[sc]e
         notice expat {GRANT}expat licen[sc]e
-        notice mit {GRANT}mit\b
-        tag mit SPDX-License-Identifier: MIT\b
-        name mit \bMIT licen[sc]e\b
-        name mit \bMIT/X11\b
-        link mit opensource\.org/licenses?/mit\b
-        link mit choosealicense\.com/licenses/mit\b
+        notice under {GRANT}mit\b
+        tag spdx SPDX-License-Identifier: MIT\b
+        name licen \bMIT licen[sc]e\b
+        name x11 \bMIT/X11\b
+        link opensource opensource\.org/licenses?/mit\b
+        link choosealicense choosealicense\.com/licenses/mit\b
         hint permission Permission is hereby granted, free of charge, to any person obtaining a copy
         hint warranty THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
     "mit-0": r"""
         tag mit-0 SPDX-License-Identifier: MIT-0\b
-        name mit \bMIT No Attribution\b
+        name attribution \bMIT No Attribution\b
         link mit-0 opensource\.org/licenses?/mit-0\b""",
     "apache-1.1": r"""
         tag apache SPDX-License-Identifier: Apache-1\.1\b
@@ -79,10 +79,10 @@ SIGNATURES = {
         name bsd \bZero-Clause BSD\b
         link 0bsd opensource\.org/licenses?/0bsd\b""",
     "isc": r"""
-        notice isc {GRANT}ISC licen[sc]e
-        tag isc SPDX-License-Identifier: ISC\b
-        name isc \bISC licen[sc]e\b
-        link isc opensource\.org/licenses?/isc\b
+        notice licen {GRANT}ISC licen[sc]e
+        tag spdx SPDX-License-Identifier: ISC\b
+        name licen \bISC licen[sc]e\b
+        link opensource opensource\.org/licenses?/isc\b
         hint permission Permission to use, copy, modify, and(?:/or)? distribute this software for any purpose""",
     "gpl-1": r"""
         tag gpl SPDX-License-Identifier: GPL-1\.0(?:-only|-or-later|\+)?
@@ -302,6 +302,9 @@ SIGNATURES = {
         name agreement \bEnd[- ]User Licen[sc]e Agreement\b""",
 }
 
+#: Case is ignored, and a point also stands for a line break.
+FLAGS = "(?is)"
+
 # Comment marks and line breaks that may stand between two words of a notice.
 _GAP = r"[\s*#/;>]{1,20}+"
 
@@ -323,6 +326,6 @@ def signatures() -> list[Signature]:
         for line in lines.strip().split("\n"):
             kind, keyword, pattern = line.strip().split(" ", 2)
             pattern = pattern.replace("{GRANT}", _GRANT).replace("[- ]", "(?:-| )").replace(" ?", r"\s?").replace(" ", _GAP)
-            found.append((kind, label, keyword, f"(?is){pattern}"))
+            found.append((kind, label, keyword, f"{FLAGS}{pattern}"))
     found.sort(key=lambda own: -KINDS[own[0]])
     return [Signature(rank, label, kind, keyword, pattern) for rank, (kind, label, keyword, pattern) in enumerate(found)]

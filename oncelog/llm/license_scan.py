@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oncelog.llm.license_rules import KINDS, signatures
+from oncelog.llm.license_rules import FLAGS, KINDS, signatures
 from oncelog.llm.spans import matches
 from oncelog.sources.tables import read_table
 
@@ -52,6 +52,26 @@ def scan_phrases(text: Column, phrases: dict[str, str]) -> Column:
     return F.filter(F.array(*found), lambda one: one["places"] > 0)
 
 
+def _keywords_to_try(text: Column) -> Column:
+    """The keywords of which a text matches a signature.
+
+    One expression joins all signatures of a keyword, so few texts are searched
+    for them one by one.
+    """
+    joined: dict[str, list[str]] = {}
+    for own in signatures():
+        joined.setdefault(own.keyword, []).append(own.pattern.removeprefix(FLAGS))
+
+    def held(low: Column) -> Column:
+        found = [
+            F.when(F.contains(low, F.lit(keyword)) & text.rlike(f"{FLAGS}(?:{'|'.join(patterns)})"), F.lit(keyword))
+            for keyword, patterns in sorted(joined.items())
+        ]
+        return F.array_compact(F.array(*found))
+
+    return F.transform(F.array(F.lower(text)), held)[0]
+
+
 def detect_licenses(texts: DataFrame) -> DataFrame:
     """``text_key, label, kind, start, end`` of each detection in the column ``text``.
 
@@ -60,9 +80,7 @@ def detect_licenses(texts: DataFrame) -> DataFrame:
     session = texts.sparkSession
     # A fixed number of short rows.
     rules = F.broadcast(session.createDataFrame(signatures(), "rank int, label string, kind string, keyword string, pattern string"))
-    keywords = F.array(*[F.lit(k) for k in sorted({s.keyword for s in signatures()})])
-    present = F.transform(F.array(F.lower("text")), lambda low: F.filter(keywords, lambda k: F.contains(low, k)))[0]
-    tried = texts.select("text", F.explode(present).alias("keyword")).join(rules, "keyword")
+    tried = texts.select("text", F.explode(_keywords_to_try(F.col("text"))).alias("keyword")).join(rules, "keyword")
     places = F.inline(matches(F.col("text"), F.col("pattern")))
     found = tried.select(F.xxhash64("text").alias("text_key"), "rank", "label", "kind", places).drop("found", "before").distinct()
 
