@@ -7,8 +7,10 @@ tasks in blocks of a fixed size.
 
 Vectors are used as integers, ``floor(256 * x)`` of each component, so scores
 are exact.  Vectors that are null, or hold a null or non-finite component, take
-no part, nor do rows without a vec_id.  Rows that share a vec_id count once,
-with the smallest of their vectors.  Shorter vectors count as ending in zeros.
+no part, nor do rows without a vec_id.  Rows that share a vec_id are candidates
+each for themselves, and none for a query of that vec_id; as a query they count
+once, with the smallest of their vectors.  Shorter vectors count as ending in
+zeros.  Scores are exact up to 2^61.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SCALE = 256
 BLOCK_QUERIES = 2000
 BINS = 512
 CHUNK_VECTORS = 1000
+#: No score is larger in size.
+MOST = 1 << 61
 
 
 def integer_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
@@ -36,7 +40,7 @@ def integer_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col(column).isNotNull() & finite)
     whole = F.transform(numbers, lambda x: F.floor(x).cast("double"))
-    return usable.select("vec_id", whole.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return usable.select("vec_id", whole.alias("vector"))
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -56,8 +60,10 @@ class Queries:
     def __init__(self, ids: list[int], vectors: list[list[float]], longest: float, k: int):
         self.ids = np.array(ids, np.int64)
         self.matrix = _matrix(pa.array(vectors, pa.list_(pa.float64())), max(map(len, vectors)))
-        limit = np.ceil(np.linalg.norm(self.matrix, axis=1) * longest).astype(np.int64) + 1
-        self.low, self.high = -limit, limit
+        limit = np.minimum(np.linalg.norm(self.matrix, axis=1) * longest * (1 + 1e-9) + 1, MOST)
+        self.low, self.high = -limit.astype(np.int64), limit.astype(np.int64)
+        # Doubles are exact up to 2^53, and much faster.
+        self.kind = np.float64 if limit.max(initial=0) < 1 << 52 else np.int64
         self.missing = np.full(len(ids), k)  # how many of the k highest scores are not above `high`
 
     @property
@@ -69,7 +75,8 @@ class Queries:
         for at in range(0, batch.num_rows, CHUNK_VECTORS):
             part = batch.slice(at, CHUNK_VECTORS)
             ids = part.column(0).to_numpy()
-            scores = (self.matrix @ _matrix(part.column(1), self.matrix.shape[1]).T).astype(np.int64)
+            vectors = _matrix(part.column(1), self.matrix.shape[1])
+            scores = (self.matrix.astype(self.kind) @ vectors.T.astype(self.kind)).astype(np.int64)
             scores[self.ids[:, None] == ids] = np.iinfo(np.int64).min
             yield ids, scores
 
@@ -128,6 +135,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id, vector`` as ``integer_vectors`` makes them.  A
     query's own vec_id is no candidate; equal scores rank by vec_id.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 0.0
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     best = None

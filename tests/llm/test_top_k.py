@@ -1,6 +1,7 @@
 """Top-k search against scoring and sorting everything."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,17 +9,14 @@ import pytest
 from oncelog.llm import top_k
 
 
-def plain_top_k(rows: list[tuple], every: int, k: int) -> set[tuple]:
-    whole = {}
-    for i, v in rows:
-        if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v):
-            own = [math.floor(256 * x) for x in v]
-            whole[i] = min(own, whole.get(i, own))
-    found = set()
-    for q in whole:
-        if q % every == 0:
-            scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
-            found |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1)}
+def plain_top_k(rows: list[tuple], every: int, k: int) -> Counter:
+    usable = [(i, v) for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in usable]
+    found: Counter = Counter()
+    for q in {i for i, _ in whole if i % every == 0}:
+        query = min(v for i, v in whole if i == q)
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in whole if i != q)
+        found.update((q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1))
     return found
 
 
@@ -34,16 +32,25 @@ def test_odd_rows(spark, monkeypatch, block, k):
     table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, score int")
     vectors = top_k.integer_vectors(table)
     found = top_k.top_k(vectors, vectors.where("vec_id % 10 = 0"), k).collect()
-    assert {tuple(r) for r in found} == plain_top_k(rows, 10, k)
+    assert Counter(map(tuple, found)) == plain_top_k(rows, 10, k)
 
 
 def test_all_embeddings(spark, data_dir):
     folder = f"{data_dir}/odd"
     rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     found = top_k.nearest_embeddings(spark, folder).collect()
-    assert {tuple(r) for r in found} == plain_top_k(rows, 50, 5)
+    assert Counter(map(tuple, found)) == plain_top_k(rows, 50, 5)
 
 
 def test_empty_table(spark):
     none = top_k.integer_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert top_k.top_k(none, none, 5).count() == 0
+
+
+def test_every_row_of_an_id_is_searched_and_large_scores_are_exact(spark):
+    rows = [(10, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [5.0, 0.0]), (20, [400_000.0, 0.00390625]), (3, [400_000.0, 0.00390625])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = top_k.integer_vectors(table)
+    found = top_k.top_k(vectors, vectors.where("vec_id % 10 = 0"), 2).collect()
+    assert Counter(map(tuple, found)) == plain_top_k(rows, 10, 2)
+    assert (20, 1, 3, 102_400_000**2 + 1) in set(map(tuple, found))
