@@ -171,7 +171,8 @@ class WordIds(dict):
             ids = self[word] = _as_bytes([token.id for token in self.model.tokenize(text)])
             return ids
         stem = text.rstrip(".,")
-        if stem != text and stem and stem[-1].isalnum():
+        # Some letters end in a mark once normalised, and marks stay with the punctuation behind them.
+        if stem != text and self.tokenizer.normalizer.normalize_str(stem)[-1:].isalnum():
             ids = self[stem.encode()] + self[text[len(stem) :].encode()]
         elif _PLAIN_WORD.fullmatch(text):
             ids = _as_bytes([token.id for token in self.model.tokenize(text.translate(self.byte_letters))])

@@ -49,6 +49,14 @@ def test_documents_in_order(spark, monkeypatch, run_ids):
     assert sorted((r["start"], r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in found) == [(s, i, ids) for i, s, ids in expected]
 
 
+def test_every_letter_and_digit_before_punctuation():
+    tokenizer = token_files.load_tokenizer(TOKENIZER)
+    words = [f"{stem}{mark}" for c in map(chr, range(0x110000)) if c.isalnum() for stem, mark in ((c, "."), (f"a{c}", ",."))]
+    found = token_files.WordIds(tokenizer)
+    expected = tokenizer.encode_batch(words, add_special_tokens=False)
+    assert [w for w, e in zip(words, expected) if np.frombuffer(found.encode(w), "<u4").tolist() != e.ids] == []
+
+
 def test_all_documents(spark, data_dir):
     folder = f"{data_dir}/odd"
     tokenizer = token_files.load_tokenizer(TOKENIZER)
