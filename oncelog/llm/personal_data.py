@@ -40,8 +40,7 @@ CANDIDATE = r"(?<![^\s\"'<>()\[\]{}=,;|])[^\s\"'<>()\[\]{}=,;|0-9]*+[0-9][^\s\"'
 CONTEXT_CHARS = 60
 PATTERN = r"(?s)((?:[^\s]+\s+)?[^\s]+\s*)$"
 
-#: Rounds of trusting patterns; the share of known identifiers and the number of different ones a pattern needs.
-ROUNDS = 3
+#: The share of known identifiers and the number of different ones that a pattern needs to be trusted.
 LEAST_TRUST = 0.8
 LEAST_SUPPORT = 5
 
@@ -116,27 +115,27 @@ def _candidates(text: Column) -> Column:
     return F.filter(trimmed, lambda own: F.regexp_like(own["found"], F.lit(r"[0-9A-Za-z](?:[^0-9A-Za-z]*[0-9A-Za-z]){3}")))
 
 
-def discover(
-    graph: DataFrame, rounds: int = ROUNDS, least_trust: float = LEAST_TRUST, least_support: int = LEAST_SUPPORT
-) -> DataFrame:
+def discover(graph: DataFrame, least_trust: float = LEAST_TRUST, least_support: int = LEAST_SUPPORT) -> DataFrame:
     """Trusted patterns (``pattern, trust``) of a graph of ``pattern, found, seed``.
 
     A pattern's trust is the mean belief in the different identifiers behind
     it.  Seeds are believed; others as much as the best trusted pattern they
-    were seen behind.
+    were seen behind.  Belief only grows; the search ends when a round adds no
+    trusted pattern and hardly any trust.
     """
     edges = graph.where(F.col("pattern") != "").groupBy("pattern", "found").agg(F.max(F.col("seed").cast("double")).alias("belief"))
-    edges = store(edges, "pattern-graph")
-    first = edges
-    for turn in range(rounds):
+    first = edges = store(edges, "pattern-graph")
+    known = None
+    while True:
         trust = edges.groupBy("pattern").agg(F.avg("belief").alias("trust"), F.count("*").alias("support"))
         trusted = trust.where((F.col("trust") >= least_trust) & (F.col("support") >= least_support)).select("pattern", "trust")
         trusted = store(trusted, "trusted-patterns")
-        if turn + 1 < rounds:
-            believed = first.join(trusted, "pattern").groupBy("found").agg(F.max("trust").alias("new"))
-            belief = F.greatest("belief", F.coalesce("new", F.lit(0.0))).alias("belief")
-            edges = store(first.join(believed, "found", "left").select("pattern", "found", belief), "pattern-graph")
-    return trusted
+        before, known = known, tuple(trusted.agg(F.count("*"), F.round(F.avg("trust"), 3)).first())
+        if known == before or not known[0]:
+            return trusted
+        believed = first.join(trusted, "pattern").groupBy("found").agg(F.max("trust").alias("new"))
+        belief = F.greatest("belief", F.coalesce("new", F.lit(0.0))).alias("belief")
+        edges = store(first.join(believed, "found", "left").select("pattern", "found", belief), "pattern-graph")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -70,6 +70,17 @@ def test_identifiers_behind_trusted_words(spark):
     assert [people[40][s["start"] : s["end"]] for s in more[40]] == ["X7-99-41"]
 
 
+def test_trust_spreads_along_a_chain_of_patterns(spark):
+    """Each stage's patterns share identifiers with the one before, and only the first has known ones."""
+    edges = [("other words", f"other-{i}", i == 0) for i in range(9)]
+    for stage in range(6):
+        for own in range(20):
+            edges += [(f"words {stage}-{own}", f"id-{stage}-{i}", stage == 0) for i in range(20)]
+            edges.append((f"words {stage}-{own}", f"id-{stage + 1}-{own}", False))
+    trusted = personal_data.discover(spark.createDataFrame(edges, "pattern string, found string, seed boolean"))
+    assert {r["pattern"] for r in trusted.collect()} == {p for p, _, _ in edges} - {"other words"}
+
+
 def test_all_documents(spark, data_dir):
     folder = f"{data_dir}/odd"
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
