@@ -57,6 +57,18 @@ def test_all_documents(spark, data_dir):
         assert found[r["doc_id"]] == (None if r["text"] is None else "\n".join(kept))
 
 
+def test_edited_copies_keep_their_article(spark):
+    article = [f"line {i} of an article that is there in several versions" for i in range(20)]
+    rows = [("a", "menu\n" + "\n".join(x if i != 5 * n else f"edited {n}" for i, x in enumerate(article))) for n in range(4)]
+    rows += [("a", f"menu\nan article of its own {n}\nwith another line {n}") for n in range(96)]
+    rows += [("b", "\n".join([*article, "old"])), ("b", "\n".join([*article, "new"]))]
+    columns = "source string, text string, boilerplate int, own int, row int, part int, site int, lines int, kept int"
+    pages = spark.createDataFrame([(*r, *range(7)) for r in rows], columns)
+    found = line_dedup.drop_boilerplate(pages).collect()
+    assert sorted((r["source"], r["text"]) for r in found) == sorted((s, t.removeprefix("menu\n")) for s, t in rows)
+    assert all(tuple(r)[2:9] == tuple(range(7)) for r in found)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, source string, text string")
     assert line_dedup.drop_boilerplate(none).count() == 0
