@@ -9,7 +9,7 @@ from oncelog.functions.codec import JSON_WRITE_OPTIONS
 from oncelog.operators.placement import KEY, ROW
 
 
-def _columns(rows: DataFrame) -> list[Column]:
+def value_columns(rows: DataFrame) -> list[Column]:
     """The columns under their names, with negative zero written as zero."""
     columns = []
     for field in rows.schema.fields:
@@ -27,10 +27,10 @@ def nest_rows(parents: DataFrame, children: DataFrame, key: str, parent_key: str
     so their order in the input doesn't matter.  Children without a parent are
     left out; a parent without children has an empty array.
     """
-    child = F.struct(*_columns(children))
+    child = F.struct(*value_columns(children))
     entry = F.struct(F.col(order).alias("o"), F.to_json(child, JSON_WRITE_OPTIONS).alias("j"), child.alias("row"))
     nested = children.groupBy(F.col(parent_key).alias(key)).agg(F.sort_array(F.collect_list(entry)).alias(name))
     rows = F.coalesce(F.transform(name, lambda e: e["row"]), F.array())
     return parents.join(nested, key, "left").select(
-        F.col(key).alias(KEY), F.struct(*_columns(parents), rows.alias(name)).alias(ROW)
+        F.col(key).alias(KEY), F.struct(*value_columns(parents), rows.alias(name)).alias(ROW)
     )

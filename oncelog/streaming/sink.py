@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncelog.operators.delivery import DeliveryError, check_resume_point
 from oncelog.operators.placement import encode_rows, keep_smallest_value, plan_encoded
 from oncelog.sinks import kafka
-from oncelog.sinks.delivery import BatchResult, LogPosition, deliver_prepared, prepare_batch
+from oncelog.sinks.delivery import BatchResult, LogPosition, deliver_prepared, prepare_plan
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
 
@@ -39,8 +39,9 @@ class ExactlyOnceSink:
     captures its starts; a retry takes the count its stored starts list, so a
     topic that grew between a crash and its retry keeps the batch's routing.
     ``dedup`` keeps one row per key in each batch (the smallest value) before
-    planning.  ``write_filter`` narrows each append; tests use it to stop a
-    write part-way.
+    planning.  ``only`` is a condition on the encoded ``value``; other rows are
+    left out.  Records have the key ``record_key``, by default none.
+    ``write_filter`` narrows each append; tests use it to stop a write part-way.
     """
 
     def __init__(
@@ -55,6 +56,8 @@ class ExactlyOnceSink:
         exclude: tuple[str, ...] = (),
         write_filter: Callable[[DataFrame], DataFrame] | None = None,
         after_write: Callable[[BatchResult], None] | None = None,
+        only: Column | None = None,
+        record_key: str | None = None,
     ):
         self.log = log
         self.ledger = ledger
@@ -66,6 +69,8 @@ class ExactlyOnceSink:
         self.exclude = exclude
         self.write_filter = write_filter
         self.after_write = after_write
+        self.only = only
+        self.record_key = record_key
         self.results: list[BatchResult] = []
         # Where this run's last read or write left the topic.
         self.position: LogPosition | None = None
@@ -89,14 +94,30 @@ class ExactlyOnceSink:
         return {p: self.position.ends.get(p, 0) for p in range(self.partitions)}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.deliver(batch, batch_id, *self.pin(batch, batch_id))
+
+    def pin(self, batch: DataFrame, batch_id: int) -> tuple[dict[int, int], str]:
+        """The batch's starts, and whether they were ``stored`` or ``captured``."""
         spark = batch.sparkSession
-        starts, origin = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
+        pinned = self.ledger.pin(self.topic, batch_id, lambda: self.capture(spark, batch_id))
         check_schema(self.ledger, self.topic, batch_id, batch)
-        if self.dedup:
-            encoded = keep_smallest_value(encode_rows(batch, self.key, self.exclude))
-        else:
-            encoded = encode_rows(batch, self.key, self.exclude, defer=True)
-        prepared = prepare_batch(encoded, self.topic, batch_id, starts)
+        return pinned
+
+    def encode(self, batch: DataFrame) -> DataFrame:
+        """The rows of the batch that go to the topic, with their keys."""
+        if not self.dedup and self.only is None:
+            return encode_rows(batch, self.key, self.exclude, defer=True)
+        encoded = encode_rows(batch, self.key, self.exclude)
+        if self.only is not None:
+            encoded = encoded.where(self.only)
+        return keep_smallest_value(encoded) if self.dedup else encoded
+
+    def deliver(self, batch: DataFrame, batch_id: int, starts: dict[int, int], origin: str) -> None:
+        """Append what the topic lacks of the batch from its pinned ``starts``."""
+        plan = plan_encoded(self.encode(batch), self.topic, starts)
+        if self.record_key is not None:
+            plan = plan.withColumn("key", F.lit(self.record_key))
+        prepared = prepare_plan(plan, self.topic, batch_id, starts)
         try:
             position = self.position if origin == "captured" else None
             result = deliver_prepared(prepared, self.log, origin, self.write_filter, position)
