@@ -11,28 +11,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncelog.functions.codec import encode_columns
+from oncelog.sinks.storage import work_dir
 
 
 def _q(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys of two or more rows, from the key column alone.
+
+    They are written to a work table, so Spark knows how many bytes they are
+    and sends them to the tasks of a join only if that is under its threshold.
+    """
+    counted = rows.where(F.col(_q(key)).isNotNull()).groupBy(_q(key)).agg(F.count(F.lit(1)).alias("_n"))
+    path = f"{work_dir(rows.sparkSession, 'repeated-keys')}/keys"
+    counted.where("_n > 1").select(_q(key)).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def dedup_by_key(rows: DataFrame, key: str, exclude: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """One row per non-null key, the same one on every replay; null keys all kept.
 
     The kept row is the one whose encoded value is smallest in byte order, a
-    choice that depends only on the rows.  ``min`` over ``(value, row)``
-    aggregates map-side first, so a key repeated many times costs one row per
-    task in the shuffle.
+    choice that depends only on the rows.  Only rows of repeated keys are
+    encoded and grouped; ``min`` over ``(value, row)`` aggregates map-side
+    first, so a key repeated many times costs one row per task in the shuffle.
     """
+    repeated = repeated_keys(rows, key)
     row = F.struct(*[F.col(_q(c)).alias(c) for c in rows.columns])
     keyed = (
-        rows.where(F.col(_q(key)).isNotNull())
+        rows.join(repeated, key, "left_semi")
         .groupBy(F.col(_q(key)).alias("_k"))
         .agg(F.min(F.struct(encode_columns(rows, exclude).alias("v"), row.alias("r"))).alias("_m"))
         .select("_m.r.*")
     )
-    return keyed.unionByName(rows.where(F.col(_q(key)).isNull()))
+    return keyed.unionByName(rows.join(repeated, key, "left_anti"))
 
 
 def drop_exact_repeats(rows: DataFrame) -> DataFrame:
@@ -43,19 +57,18 @@ def drop_exact_repeats(rows: DataFrame) -> DataFrame:
 def duplicate_keys(feed: DataFrame, key: str = "record_id", file_col: str = "file_id") -> DataFrame:
     """Every non-null key found on two or more rows, with its spread.
 
-    ``payloads`` counts distinct whole rows ignoring the file column.  One
-    scan feeds every count, and each is aggregated before its shuffle, so a
-    key repeated many times costs one row per task and distinct payload.
+    ``payloads`` counts distinct whole rows ignoring the file column.  Only rows
+    of repeated keys are counted, and each count is aggregated before its shuffle,
+    so a key repeated many times costs one row per task and distinct payload.
     """
     payload = F.struct(*[F.col(_q(c)).alias(c) for c in feed.columns if c != file_col])
-    per_key = feed.where(F.col(_q(key)).isNotNull()).groupBy(F.col(_q(key)).alias("record_id")).agg(
+    return feed.join(repeated_keys(feed, key), key, "left_semi").groupBy(F.col(_q(key)).alias("record_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(payload).alias("payloads"),
         F.countDistinct(file_col).alias("files"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
     )
-    return per_key.where("rows > 1")
 
 
 def key_precondition_report(rows: DataFrame, key: str = "record_id", group: str = "source") -> DataFrame:

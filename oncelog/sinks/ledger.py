@@ -140,6 +140,22 @@ class Ledger:
             raise RuntimeError(f"starts of batch {batch_id} for {topic} could not be stored")
         return again, "captured"
 
+    def _position_path(self, topic: str, batch_id: int) -> str:
+        return f"{self.root}/batch-ends/{topic}/{int(batch_id)}"
+
+    def store_position(self, topic: str, batch_id: int, segments: int, ends: dict[int, int]) -> None:
+        """Keep where a finished batch left its topic: the topic's appends so far and its end offsets."""
+        document = json.dumps({"segments": segments, "ends": document_json(topic, ends)})
+        write_text_once(self.spark, self._position_path(topic, batch_id), document)
+
+    def position(self, topic: str, batch_id: int) -> tuple[int, dict[int, int]] | None:
+        """What :meth:`store_position` kept for the batch, if anything."""
+        content = read_text(self.spark, self._position_path(topic, batch_id))
+        if content is None:
+            return None
+        stored = json.loads(content)
+        return stored["segments"], parse_document(stored["ends"], topic) or {}
+
     def schema_path(self, topic: str, batch_id: int) -> str:
         return f"{self.root}/batch-schemas/{topic}/{int(batch_id)}"
 

@@ -82,6 +82,12 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def newest_number(spark: SparkSession, path: str) -> int:
+    """The highest number that names a file under ``path``; -1 if none does."""
+    names = [file.rsplit("/", 1)[-1] for file in list_data_files(spark, path)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 def count_entries(spark: SparkSession, path: str) -> int:
     """How many files and folders lie directly under ``path``; 0 if it doesn't exist."""
     fs, jpath = _fs_and_path(spark, path)

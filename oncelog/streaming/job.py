@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from oncelog.sinks.delivery import BatchResult
 from oncelog.sinks.ledger import Ledger
-from oncelog.sinks.log_table import LogTable, collect_offsets, end_offsets
+from oncelog.sinks.log_table import LogTable
+from oncelog.sinks.storage import newest_number
 from oncelog.sources.configs import IngestConfig
 from oncelog.streaming.sink import BrokerSink, ExactlyOnceSink, appended_since
 
@@ -136,7 +137,7 @@ def run_ingest(
         # Batches found these ends and verified those, so the topic isn't read again.
         run.ends_before, run.ends_after = run.batches[0].ends_before, run.batches[-1].ends_after
     else:
-        run.ends_after = collect_offsets(end_offsets(log.records(topic), topics, topic), "end_offset")
+        run.ends_after = sink.capture(spark, newest_number(spark, f"{checkpoint_location(config)}/commits") + 1)
         run.ends_before = run.batches[0].ends_before if run.batches else run.ends_after
     return run
 

@@ -7,7 +7,6 @@ from the stored snapshot, whatever the table holds by then.
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from oncelog.operators.changes import table_changes
 from oncelog.operators.placement import KEY
 from oncelog.sinks.ledger import Ledger
 from oncelog.sinks.log_table import LogTable
-from oncelog.sinks.storage import list_data_files, read_text, write_text_once
+from oncelog.sinks.storage import newest_number, read_text, write_text_once
 from oncelog.streaming.sink import ExactlyOnceSink
 
 
@@ -32,8 +31,7 @@ class TablePublication:
         self.sink = ExactlyOnceSink(log, Ledger(spark, self.root), topic, KEY, partitions, exclude=(KEY,))
 
     def _newest(self, state: str) -> int:
-        names = [posixpath.basename(path) for path in list_data_files(self.spark, f"{self.root}/{state}")]
-        return max(map(int, names), default=-1)
+        return newest_number(self.spark, f"{self.root}/{state}")
 
     def _snapshot(self, n: int) -> DataFrame:
         return self.spark.read.parquet(read_text(self.spark, f"{self.root}/taken/{n}"))

@@ -83,10 +83,15 @@ class ExactlyOnceSink:
     def capture(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
         """The log's end offsets now, for every partition of the topic.
 
-        The previous batch's stored starts bound every end from below, so the
-        scan skips the log's older files.
+        They are where the previous batch left the topic, unless someone else
+        has appended since.  Then the log is read; that batch's stored starts
+        bound every end from below, so the scan skips older files.
         """
         segments = self.log.segment_count(self.topic)
+        if self.position is None and batch_id > 0:
+            stored = self.ledger.position(self.topic, batch_id - 1)
+            if stored is not None and len(stored[1]) == self.partitions:
+                self.position = LogPosition(*stored)
         if self.position is None or self.position.segments != segments:
             previous = self.ledger.read(self.topic, batch_id - 1) if batch_id > 0 else None
             ends = end_offsets(self.log.records(self.topic), self._topics(spark), self.topic, previous)
@@ -125,6 +130,8 @@ class ExactlyOnceSink:
             prepared.release()
         # A retried batch may know fewer partitions than the topic has by now.
         self.position = result.position if len(starts) == self.partitions else None
+        if result.complete:
+            self.ledger.store_position(self.topic, batch_id, result.segments, result.ends_after)
         self.results.append(result)
         if self.after_write is not None:
             self.after_write(result)

@@ -164,3 +164,30 @@ def test_old_dates_of_source_and_log_files_do_not_matter(spark, job):
     assert len(held) == len(set(held)) == 15
     files = {r["batch_id"] for r in files_by_batch(spark, config).collect()}
     assert files == {0, 1, 2}
+
+
+def test_restarted_and_idle_runs_do_not_read_the_topic(spark, job, monkeypatch):
+    from dataclasses import replace
+
+    from oncelog.sinks.storage import work_dir
+
+    root = work_dir(spark, "history")
+    config = replace(job["config"], options={"path": f"{root}/source"}, checkpoint_dir=f"{root}/checkpoint")
+    own = {**job, "config": config, "log": LogTable(spark, f"{root}/log").create()}
+    _add(spark, own, range(5))
+    ends = _ends(_run(spark, own))
+
+    def refuse(topic=None):
+        raise AssertionError("the topic's history was read")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(own["log"], "records", refuse)
+        assert _ends(_run(spark, own)) == ends
+        _add(spark, own, range(5, 10))
+        run = _run(spark, own)
+        assert sum(_ends(run)) == 10 and [run.ends_before[0], run.ends_before[1]] == ends
+
+    # A record by another writer: the stored ends no longer hold.
+    other = spark.createDataFrame([(TOPIC, 0, run.ends_after[0], None, "{}")], "topic string, partition int, offset bigint, key string, value string")
+    own["log"].append(other)
+    assert _ends(_run(spark, own)) == [run.ends_after[0] + 1, run.ends_after[1]]
