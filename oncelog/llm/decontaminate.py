@@ -32,7 +32,9 @@ TOLERANCE = 2
 
 #: About how many words of documents a segment holds, and characters of benchmark items one pass looks up.
 SEGMENT_WORDS = 500_000
-PASS_CHARS = 20_000_000
+PASS_CHARS = 10_000_000
+#: Passages, and about how many of their possible starts, that a task compares at a time.
+PASSAGES, CANDIDATES = 100_000, 1_000_000
 
 # A-Z in lower case; every other ASCII character that isn't a digit or a-z becomes a space.
 _WORD_BYTES = bytes(
@@ -93,22 +95,40 @@ def _segment(ids: list, lengths: list[int], words: list[bytes]) -> pa.RecordBatc
 
 
 class Passages(NamedTuple):
-    """Distinct passages of some benchmark items, as places in a list of their words."""
+    """The distinct passages of some benchmark items.
+
+    A row of ``places`` is a passage: the places of its words in ``words``, and
+    -1 behind the end of a short one.  Passage ``k`` is in the items
+    ``owners[first[k]:first[k + 1]]``, which are places in ``items``.
+    """
 
     words: list[bytes]
-    places: list[tuple[int, ...]]
-    items: list[list[str]]
+    places: np.ndarray
+    items: list[str | None]
+    owners: np.ndarray
+    first: np.ndarray
 
 
 def item_passages(items: list[tuple[str | None, str | None]], window: int) -> Passages:
     """The passages of ``(item_id, text)`` pairs, each with the items that hold it."""
     place: dict[bytes, int] = {}
-    found: dict[tuple[int, ...], set] = {}
-    for item_id, text in items:
-        own = [place.setdefault(w, len(place)) for w in split_words(text)]
-        for at in range(max(1, len(own) - window + 1) if own else 0):
-            found.setdefault(tuple(own[at : at + window]), set()).add(item_id)
-    return Passages(list(place), list(found), [sorted(x, key=str) for x in found.values()])
+    rows, owners = [np.empty((0, window), np.int32)], [np.empty(0, np.int32)]
+    for number, (_, text) in enumerate(items):
+        own = np.array([place.setdefault(w, len(place)) for w in split_words(text)], np.int32)
+        if own.size:
+            own = np.pad(own, (0, max(0, window - own.size)), constant_values=-1)
+            rows.append(np.lib.stride_tricks.sliding_window_view(own, window))
+            owners.append(np.full(len(rows[-1]), number, np.int32))
+    whole = np.concatenate(rows).view(np.dtype((np.void, 4 * window))).ravel()
+    distinct, passage = np.unique(whole, return_inverse=True)
+    first = np.concatenate([[0], np.cumsum(np.bincount(passage, minlength=len(distinct)))])
+    places = distinct.view(np.int32).reshape(-1, window)
+    return Passages(list(place), places, [i for i, _ in items], np.concatenate(owners)[np.argsort(passage, kind="stable")], first)
+
+
+def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[k]`` consecutive numbers from ``first[k]`` on, for every k."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 class Segment:
@@ -117,61 +137,87 @@ class Segment:
     def __init__(self, row: dict[str, pa.ListScalar]):
         self.words = row["words"].values
         self.counts = row["counts"].values.to_numpy()
-        self.positions = np.cumsum(row["steps"].values.to_numpy(), dtype=np.int64)
-        self.list_ends = np.cumsum(self.counts)
+        self.lists = np.cumsum(self.counts, dtype=np.int64) - self.counts
+        steps = row["steps"].values.to_numpy()
+        self.positions = np.cumsum(steps, dtype=np.int64)
         self.doc_ends = np.cumsum(row["doc_words"].values.to_numpy(), dtype=np.int64)
 
-    def occurrences(self, passages: Passages, tolerance: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Number, starts of near and starts of exact occurrences of every passage that has any."""
-        codes = pc.index_in(pa.array(passages.words, pa.binary()), value_set=self.words)
-        codes = pc.fill_null(codes, -1).to_numpy()
-        counts = np.where(codes < 0, 0, self.counts[codes]) if len(self.counts) else np.zeros(len(codes), int)
-        lists = [self.positions[self.list_ends[c] - n : self.list_ends[c]] if n else None for c, n in zip(codes, counts)]
-        count = counts.tolist()
-        for number, places in enumerate(passages.places):
-            if not all(count[p] for p in places):
-                continue
-            rarest = sorted(range(len(places)), key=lambda at: count[places[at]])
-            adjusted = [(lists[places[at]], at) for at in rarest]
-            near = self._within_documents(_intersect(adjusted, tolerance), len(places))
-            if near.size:
-                yield number, near, self._within_documents(_intersect(adjusted, 0), len(places))
-
-    def _within_documents(self, starts: np.ndarray, length: int) -> np.ndarray:
-        docs = np.searchsorted(self.doc_ends, starts, "right")
-        starts, docs = starts[starts >= 0], docs[starts >= 0]
-        return starts[starts + length <= self.doc_ends[docs]]
-
-
-def _intersect(adjusted: list[tuple[np.ndarray, int]], tolerance: int) -> np.ndarray:
-    """Starts at which every position list, moved back by its offset, has an entry within the tolerance."""
-    first, offset = adjusted[0]
-    starts = first - offset
-    for positions, offset in adjusted[1:]:
-        if not starts.size:
-            break
-        at = np.searchsorted(positions, starts + offset - tolerance)
-        nearest = positions[np.minimum(at, len(positions) - 1)]
-        starts = starts[(at < len(positions)) & (nearest <= starts + offset + tolerance)]
-    return starts
+    def occurrences(self, passages: Passages, tolerance: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Near occurrences of passages: their numbers, starts and lengths, and which are exact."""
+        if not self.positions.size:
+            return
+        code = pc.fill_null(pc.index_in(pa.array(passages.words, pa.binary()), value_set=self.words), -1).to_numpy()
+        # The last entries are found by the place -1, which has no word.
+        code = np.append(code, -1)
+        count = np.append(np.where(code[:-1] < 0, 0, self.counts[code[:-1]]), len(self.positions) + 1)
+        # Position lists behind one another, so far apart that no search leaves its own.
+        apart = len(self.positions) + 2 * (passages.places.shape[1] + tolerance) + 1
+        listed = self.positions + np.repeat(np.arange(len(self.counts)), self.counts) * apart
+        for at in range(0, len(passages.places), PASSAGES):
+            places = passages.places[at : at + PASSAGES]
+            present = np.flatnonzero((count[places] > 0).all(axis=1))
+            places = places[present]
+            offsets = np.argsort(count[places], axis=1, kind="stable")  # from the rarest word on
+            codes = code[np.take_along_axis(places, offsets, axis=1)]
+            lengths = (places >= 0).sum(axis=1)
+            starts = np.cumsum(self.counts[codes[:, 0]]) // CANDIDATES
+            for some in np.split(np.arange(len(places)), np.flatnonzero(np.diff(starts)) + 1):
+                rarest = codes[some, 0]
+                row = np.repeat(some, self.counts[rarest])
+                start = self.positions[_ranges(self.lists[rarest], self.counts[rarest])] - offsets[row, 0]
+                doc = np.searchsorted(self.doc_ends, start, "right")
+                inside = (start >= 0) & (start + lengths[row] <= self.doc_ends[np.minimum(doc, len(self.doc_ends) - 1)])
+                row, start = row[inside], start[inside]
+                near = _intersect(listed, apart, codes, offsets, row, start, tolerance)
+                row, start = row[near], start[near]
+                exact = np.zeros(len(row), bool)
+                exact[_intersect(listed, apart, codes, offsets, row, start, 0)] = True
+                yield at + present[row], start, lengths[row], exact
+
+
+def _intersect(
+    listed: np.ndarray, apart: int, codes: np.ndarray, offsets: np.ndarray, row: np.ndarray, start: np.ndarray, tolerance: int
+) -> np.ndarray:
+    """Which starts have, for each further word of their passage, a position within the tolerance."""
+    left = np.arange(len(row))
+    for rank in range(1, codes.shape[1]):
+        own = row[left]
+        code = codes[own, rank]
+        sought = code * apart + start[left] + offsets[own, rank]
+        at = np.searchsorted(listed, sought - tolerance)
+        met = listed[np.minimum(at, len(listed) - 1)]
+        left = left[(code < 0) | ((at < len(listed)) & (met <= sought + tolerance))]
+    return left
+
+
+def _items_by_document(passages: Passages, docs: np.ndarray, numbers: np.ndarray) -> dict[int, list]:
+    """The ids of the items whose passages (``numbers``) each document has."""
+    docs, numbers = np.divmod(np.unique(docs * len(passages.first) + numbers), len(passages.first))
+    counts = passages.first[numbers + 1] - passages.first[numbers]
+    owners = passages.owners[_ranges(passages.first[numbers], counts)]
+    docs, owners = np.divmod(np.unique(np.repeat(docs, counts) * len(passages.items) + owners), max(1, len(passages.items)))
+    cuts = np.flatnonzero(np.diff(docs)) + 1
+    parts = zip(docs[np.append(0, cuts)].tolist(), np.split(owners, cuts)) if docs.size else ()
+    return {doc: [passages.items[item] for item in own.tolist()] for doc, own in parts}
 
 
 def _segment_hits(segment: Segment, number: int, passages: Passages, tolerance: int) -> Iterator[dict]:
     """A row for each document of a segment that has a near or exact occurrence."""
-    near_items: dict[int, set] = {}
-    items: dict[int, set] = {}
-    hit = np.zeros(len(segment.positions) + 1, bool)
-    for passage, near, exact in segment.occurrences(passages, tolerance):
-        for starts, found in ((near, near_items), (exact, items)):
-            for doc in np.unique(np.searchsorted(segment.doc_ends, starts, "right")).tolist():
-                found.setdefault(doc, set()).update(passages.items[passage])
-        for word in range(len(passages.places[passage])):
-            hit[exact + word] = True
+    found = list(segment.occurrences(passages, tolerance))
+    if not found:
+        return
+    passage, start, length, exact = (np.concatenate(part) for part in zip(*found))
+    doc = np.searchsorted(segment.doc_ends, start, "right")
+    near_items = _items_by_document(passages, doc, passage)
+    items = _items_by_document(passages, doc[exact], passage[exact])
+    size = len(segment.positions) + 1
+    begun, ended = np.bincount(start[exact], minlength=size), np.bincount((start + length)[exact], minlength=size)
+    hit = np.cumsum(begun - ended) > 0
     for doc, near in near_items.items():
         first = segment.doc_ends[doc - 1] if doc else 0
         edges = np.flatnonzero(np.diff(hit[first : segment.doc_ends[doc]].astype(np.int8), prepend=0, append=0))
         runs = [{"first": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
-        yield {"segment": number, "doc": doc, "items": list(items.get(doc, ())), "near_items": list(near), "runs": runs}
+        yield {"segment": number, "doc": doc, "items": items.get(doc, []), "near_items": near, "runs": runs}
 
 
 def find_passages(
