@@ -77,7 +77,8 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     index = rows.mapInArrow(segments, INDEX_COLUMNS).withColumn("segment", F.monotonically_increasing_id())
-    return store(index, "positions", compression="zstd")
+    # Readers decode a whole row group at once, so each holds one segment.
+    return store(index, "positions", **{"compression": "zstd", "parquet.block.row.count.limit": "1"})
 
 
 def _segment(ids: list, lengths: list[int], words: list[bytes]) -> pa.RecordBatch:

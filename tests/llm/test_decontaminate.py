@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from oncelog.llm import decontaminate
@@ -94,3 +95,11 @@ def test_empty_tables(spark):
     items = none.withColumnRenamed("doc_id", "item_id")
     assert decontaminate.find_passages(decontaminate.build_index(none), items).count() == 0
     assert [r["items"] for r in decontaminate.find_passages(decontaminate.build_index(some), items).collect()] == [[]]
+
+
+def test_segments_are_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SEGMENT_WORDS", 10)
+    documents = spark.range(50).selectExpr("id as doc_id", "repeat('word ', 10) as text").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in decontaminate.build_index(documents).inputFiles()]
+    groups = [f.metadata.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
+    assert groups == [1] * 50
