@@ -28,9 +28,10 @@ def nest_rows(parents: DataFrame, children: DataFrame, key: str, parent_key: str
     left out; a parent without children has an empty array.
     """
     child = F.struct(*value_columns(children))
-    entry = F.struct(F.col(order).alias("o"), F.to_json(child, JSON_WRITE_OPTIONS).alias("j"), child.alias("row"))
-    nested = children.groupBy(F.col(parent_key).alias(key)).agg(F.sort_array(F.collect_list(entry)).alias(name))
-    rows = F.coalesce(F.transform(name, lambda e: e["row"]), F.array())
+    nested = children.groupBy(F.col(parent_key).alias(key)).agg(F.collect_list(child).alias(name))
+    # The text is made after the exchange, which carries every child once.
+    entry = lambda r: F.struct(r[order].alias("o"), F.to_json(r, JSON_WRITE_OPTIONS).alias("j"), r.alias("row"))
+    rows = F.coalesce(F.transform(F.sort_array(F.transform(name, entry)), lambda e: e["row"]), F.array())
     return parents.join(nested, key, "left").select(
         F.col(key).alias(KEY), F.struct(*value_columns(parents), rows.alias(name)).alias(ROW)
     )

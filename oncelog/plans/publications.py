@@ -53,5 +53,5 @@ def publish_order_documents(
     log, ledger, topic = LogTable(spark, f"{root}/log").create(), Ledger(spark, f"{root}/checkpoint"), "orders.documents"
     starts, origin = ledger.pin(topic, 0, lambda: dict.fromkeys(range(partitions), 0))
     documents = nest_rows(t.orders, t.lineitem, "o_orderkey", "l_orderkey", "l_linenumber", "lines")
-    deliver_batch(documents, topic, 0, starts, log, origin)
+    deliver_batch(documents, topic, 0, starts, log, origin, spread=True)
     return log.records(topic).select(*RECORD_COLUMNS)

@@ -191,3 +191,31 @@ def test_lookup_of_many_partitions(spark):
     ends = {p: 3 * p for p in range(100_000) if p != 7}
     rows = spark.createDataFrame([(0,), (7,), (99_999,), (100_000,)], "partition int")
     assert [r[0] for r in rows.select(offsets_lookup(ends)).collect()] == [0, None, 299_997, None]
+
+
+@pytest.mark.parametrize("defer", [False, True])
+def test_large_batches_spread_each_partition_over_many_tasks(spark, defer):
+    from oncelog.operators.placement import plan_encoded
+    from oncelog.sinks.delivery import prepare_spread
+
+    # Made-up rows with repeated and null keys.
+    df = spark.createDataFrame([(None if i % 5 == 0 else i % 700, f"v{i % 900}") for i in range(3000)], SCHEMA)
+    encoded, starts = encode_rows(df, "id", (), defer=defer), {0: 7, 1: 0, 2: 40}
+    batch = prepare_spread(encoded, TOPIC, 0, starts)
+    tasks = batch.kept.groupBy("partition").agg(F.count_distinct("task").alias("n")).collect()
+    assert len(tasks) == 3 and all(r["n"] > 1 for r in tasks)
+    assert sorted(map(str, batch.plan.collect())) == sorted(map(str, plan_encoded(encoded, TOPIC, starts).collect()))
+    assert sum(batch.planned.values()) == 3000
+    batch.release()
+
+
+def test_an_append_that_dies_before_its_end_leaves_no_records(spark, scratch, monkeypatch):
+    from oncelog.sinks import log_table
+
+    log, enc = LogTable(spark, f"{scratch}/log").create(), encode_rows(rows(spark, range(40)), "id", ())
+    with monkeypatch.context() as dying:
+        dying.setattr(log_table, "rename", lambda *_: False)
+        with pytest.raises(RuntimeError):
+            deliver_batch(enc, TOPIC, 0, {0: 0, 1: 0}, log, spread=True)
+    assert log.records(TOPIC).count() == log.records().count() == 0
+    assert sum(deliver_batch(enc, TOPIC, 0, {0: 0, 1: 0}, log, spread=True).appended.values()) == 40
