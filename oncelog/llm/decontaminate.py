@@ -41,7 +41,16 @@ _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
-INDEX_COLUMNS = "doc_ids array<long>, doc_words array<int>, words array<binary>, counts array<int>, steps array<int>"
+INDEX_COLUMNS = "doc_ids array<long>, doc_words array<int>, words binary, counts binary, steps binary"
+#: How a segment's numbers are written.
+NUMBER = np.dtype("<i4")
+INDEX_OPTIONS = {
+    "compression": "zstd",
+    # Readers decode a whole row group at once, so each holds one segment.
+    "parquet.block.row.count.limit": "1",
+    # Writers keep the smallest and largest value of every row group until the file ends: here, all segments.
+    "parquet.column.statistics.enabled": "false",
+}
 HIT_COLUMNS = (
     "segment long, doc int, items array<string>, near_items array<string>, runs array<struct<first: int, end: int>>"
 )
@@ -58,7 +67,8 @@ def build_index(documents: DataFrame) -> DataFrame:
     A row is a segment: its documents with their numbers of words, its
     distinct words with their numbers of occurrences, and the positions of all
     occurrences, word by word, each as the step from the one before.  A
-    document lies in one segment.
+    document lies in one segment.  Words are joined by spaces and numbers
+    packed, so that Spark passes each list on as one value.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +87,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     index = rows.mapInArrow(segments, INDEX_COLUMNS).withColumn("segment", F.monotonically_increasing_id())
-    # Readers decode a whole row group at once, so each holds one segment.
-    return store(index, "positions", **{"compression": "zstd", "parquet.block.row.count.limit": "1"})
+    return store(index, "positions", **INDEX_OPTIONS)
 
 
 def _segment(ids: list, lengths: list[int], words: list[bytes]) -> pa.RecordBatch:
@@ -88,9 +97,9 @@ def _segment(ids: list, lengths: list[int], words: list[bytes]) -> pa.RecordBatc
     columns = {
         "doc_ids": pa.array([ids], pa.list_(pa.int64())),
         "doc_words": pa.array([lengths], pa.list_(pa.int32())),
-        "words": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
-        "counts": pa.array([np.bincount(codes, minlength=len(coded.dictionary))], pa.list_(pa.int32())),
-        "steps": pa.array([np.diff(positions, prepend=0)], pa.list_(pa.int32())),
+        "words": pa.array([b" ".join(coded.dictionary.to_pylist())], pa.binary()),
+        "counts": pa.array([np.bincount(codes, minlength=len(coded.dictionary)).astype(NUMBER).tobytes()], pa.binary()),
+        "steps": pa.array([np.diff(positions, prepend=0).astype(NUMBER).tobytes()], pa.binary()),
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -135,11 +144,11 @@ def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Segment:
     """One row of the index, ready to look passages up."""
 
-    def __init__(self, row: dict[str, pa.ListScalar]):
-        self.words = row["words"].values
-        self.counts = row["counts"].values.to_numpy()
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.words = pa.array(row["words"].as_py().split(), pa.binary())
+        self.counts = np.frombuffer(row["counts"].as_py(), NUMBER)
         self.lists = np.cumsum(self.counts, dtype=np.int64) - self.counts
-        steps = row["steps"].values.to_numpy()
+        steps = np.frombuffer(row["steps"].as_py(), NUMBER)
         self.positions = np.cumsum(steps, dtype=np.int64)
         self.doc_ends = np.cumsum(row["doc_words"].values.to_numpy(), dtype=np.int64)
 

@@ -103,3 +103,14 @@ def test_segments_are_read_one_at_a_time(spark, monkeypatch):
     files = [pq.ParquetFile(f.removeprefix("file://")) for f in decontaminate.build_index(documents).inputFiles()]
     groups = [f.metadata.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
     assert groups == [1] * 50
+
+
+def test_writers_keep_nothing_of_written_segments(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SEGMENT_WORDS", 10)
+    documents = spark.range(5).selectExpr("id as doc_id", "repeat('word ', 10) as text").coalesce(1)
+    index = decontaminate.build_index(documents)
+    assert [r["words"] for r in index.collect()] == [b"word"] * 5
+    metadata = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    columns = [m.row_group(k).column(c) for m in metadata for k in range(m.num_row_groups) for c in range(m.num_columns)]
+    assert len(columns) >= 25
+    assert not any(c.statistics and c.statistics.has_min_max for c in columns)
